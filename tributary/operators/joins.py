@@ -112,13 +112,30 @@ def join_with_huge(left: DataFrame, right: DataFrame, left_keys, right_keys) ->
     return join(broadcast_if_small(left), right, left_keys, right_keys)
 
 
-def self_join(df: DataFrame, keys: Sequence[str], extra: Callable[[DataFrame, DataFrame], Column]) -> DataFrame:
-    """Equi-join of a frame with itself plus a residual condition (e.g. ``a.x < b.x``)."""
-    a, b = df.alias("a"), df.alias("b")
-    cond = _condition(a, b, keys, keys) & extra(a, b)
-    return a.join(b, cond, "inner").select(
-        F.struct(*[a[c] for c in df.columns]).alias("left"),
-        F.struct(*[b[c] for c in df.columns]).alias("right"),
+def self_join(
+    df: DataFrame, keys: Sequence[str], extra: Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
+) -> DataFrame:
+    """Equi-join of a frame with itself plus a residual condition.
+
+    ``extra(a, b)`` receives two accessors that name a column of the left and
+    of the right copy, e.g. ``lambda a, b: a("x") < b("x")``.
+    """
+    left, right = df.alias("a"), df.alias("b")
+
+    def a(c: str) -> Column:
+        return F.col(f"a.{c}")
+
+    def b(c: str) -> Column:
+        return F.col(f"b.{c}")
+
+    cond = None
+    for k in keys:
+        term = a(k) == b(k)
+        cond = term if cond is None else cond & term
+    cond = cond & extra(a, b)
+    return left.join(right, cond, "inner").select(
+        F.struct(*[a(c).alias(c) for c in df.columns]).alias("left"),
+        F.struct(*[b(c).alias(c) for c in df.columns]).alias("right"),
     )
 
 

@@ -192,3 +192,52 @@ def approx_triangle_count(
         sample = clean.where(bucket < F.lit(int(p * 1_000_000)))
     count = enumerate_triangles(sample).agg(F.count(F.lit(1)).alias("n"))
     return count.select((F.col("n") / F.lit(p**3)).cast("double").alias("triangles"))
+
+
+# ---------------------------------------------------------------------------
+# The enumeration steps one at a time.
+
+
+def symmetrize_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored edge in both directions."""
+    return symmetrize(read_table(spark, base, "graph_edges"))
+
+
+SYMMETRIZE_EDGES_SQL = "SELECT src, dst FROM graph_edges UNION ALL SELECT dst AS src, src AS dst FROM graph_edges"
+
+
+def edge_degrees_of_graph(spark: SparkSession, base: str) -> DataFrame:
+    """``(u, deg_u, v, deg_v)`` for every clean edge."""
+    clean = _clean_edges(spark, base)
+    return edge_degrees(clean, degrees(clean))
+
+
+EDGE_DEGREES_SQL = _EDGES_CTE + """
+SELECT e.u, du.degree AS deg_u, e.v, dv.degree AS deg_v FROM e JOIN d du ON du.vertex = e.u JOIN d dv ON dv.vertex = e.v
+"""
+
+
+def oriented_edges(spark: SparkSession, base: str) -> DataFrame:
+    """Every clean edge pointing away from its lower ``(degree, id)`` end."""
+    clean = _clean_edges(spark, base)
+    return orient_by_degree(edge_degrees(clean, degrees(clean)))
+
+
+_ORIENTED_CTE = _EDGES_CTE + """
+, o AS (SELECT CASE WHEN du.degree < dv.degree OR (du.degree = dv.degree AND e.u < e.v) THEN e.u ELSE e.v END AS src,
+               CASE WHEN du.degree < dv.degree OR (du.degree = dv.degree AND e.u < e.v) THEN e.v ELSE e.u END AS dst
+        FROM e JOIN d du ON du.vertex = e.u JOIN d dv ON dv.vertex = e.v)
+"""
+
+ORIENTED_EDGES_SQL = _ORIENTED_CTE + "SELECT src, dst FROM o"
+
+
+def graph_triads(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of out-neighbours of every vertex of the oriented graph."""
+    clean = _clean_edges(spark, base)
+    return triads(orient_by_degree(edge_degrees(clean, degrees(clean)))).select("apex", "lo", "hi")
+
+
+TRIADS_SQL = _ORIENTED_CTE + """
+SELECT a.src AS apex, a.dst AS lo, b.dst AS hi FROM o a JOIN o b ON a.src = b.src AND a.dst < b.dst
+"""

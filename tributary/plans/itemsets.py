@@ -371,3 +371,80 @@ def approx_frequent_itemsets(
     return result.itemsets.select(
         "items", F.col("level").cast("int").alias("level"), (F.col("frequency") / F.lit(float(result.n))).alias("support")
     )
+
+
+# ---------------------------------------------------------------------------
+# The mining steps one at a time.
+
+
+def baskets(spark: SparkSession, base: str) -> DataFrame:
+    """Item list of every basket, sorted, repeated items kept (null items left out)."""
+    lines = _item_rows(_baskets(spark, base))
+    return lines.groupBy("basket_id").agg(item_list(F.array_sort(F.collect_list("item"))).alias("items"))
+
+
+BASKETS_SQL = """
+SELECT basket_id, '[' || array_to_string(list_sort(list(item)), ', ') || ']' AS items
+FROM basket_lines WHERE item IS NOT NULL GROUP BY basket_id
+"""
+
+
+def basket_stats(spark: SparkSession, base: str, support: float = 0.05) -> DataFrame:
+    """Basket count, largest basket (items with repeats) and absolute support threshold, in one pass."""
+    sizes = _item_rows(_baskets(spark, base)).groupBy("basket_id").agg(F.count(F.lit(1)).alias("size"))
+    stats = sizes.agg(F.count(F.lit(1)).alias("baskets"), F.max("size").alias("max_basket_size"))
+    return stats.where(F.col("baskets") > 0).withColumn("threshold", F.col("baskets") * F.lit(support))
+
+
+BASKET_STATS_SQL = """
+SELECT COUNT(*) AS baskets, MAX(size) AS max_basket_size, COUNT(*) * 0.05 AS threshold
+FROM (SELECT basket_id, COUNT(*) AS size FROM basket_lines WHERE item IS NOT NULL GROUP BY 1) HAVING COUNT(*) > 0
+"""
+
+
+def frequent_items(spark: SparkSession, base: str, support: float = 0.05) -> DataFrame:
+    """Single items whose row count reaches the threshold."""
+    lines = _item_rows(_baskets(spark, base))
+    t = basket_count(_baskets(spark, base)) * support
+    counts = lines.groupBy("item").agg(F.count(F.lit(1)).alias("frequency"))
+    return counts.where(F.col("frequency") >= F.lit(t))
+
+
+FREQUENT_ITEMS_SQL = """
+SELECT item, COUNT(*) AS frequency FROM basket_lines WHERE item IS NOT NULL GROUP BY item
+HAVING COUNT(*) >= (SELECT COUNT(DISTINCT basket_id) FROM basket_lines WHERE item IS NOT NULL) * 0.05
+"""
+
+
+def candidate_generation(spark: SparkSession, base: str, support: float = 0.05) -> DataFrame:
+    """Join step over the frequent itemsets of every level: the next-size candidates."""
+    result = mine(_baskets(spark, base), support)
+    return generate_candidates(result.itemsets)
+
+
+def support_count(spark: SparkSession, base: str, support: float = 0.05) -> DataFrame:
+    """Candidates whose basket count reaches the threshold: the frequent itemsets of size two or more."""
+    result = mine(_baskets(spark, base), support)
+    return result.candidates.where(F.col("kept") & (F.col("frequency") >= F.lit(result.threshold))).select(
+        "items", "frequency", "level"
+    )
+
+
+def _report_read_back(spark: SparkSession, lines: DataFrame, name: str) -> DataFrame:
+    from tributary.session import work_path
+
+    folder = work_path(spark, name)
+    lines.coalesce(1).select("line").write.mode("overwrite").text(folder)
+    return spark.read.text(folder).select(F.col("value").alias("line"))
+
+
+def itemset_report(spark: SparkSession, base: str, support: float = 0.05) -> DataFrame:
+    """The itemset report written to a text folder and read back."""
+    result = mine(_baskets(spark, base), support)
+    return _report_read_back(spark, itemset_lines(result.itemsets), "itemset-report")
+
+
+def rule_report(spark: SparkSession, base: str, support: float = 0.05) -> DataFrame:
+    """The rule report written to a text folder and read back."""
+    result = mine(_baskets(spark, base), support)
+    return _report_read_back(spark, rule_lines(rules_from(result.itemsets, result.n)), "rule-report")

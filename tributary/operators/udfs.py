@@ -37,9 +37,19 @@ def aggregate(fn: Callable[..., object], return_type: T.DataType | str) -> Calla
     """A grouped aggregate: ``fn`` maps the group's Series to one value.
 
     The group is materialized in one task; prefer built-in aggregates for
-    groups without a size bound.
+    groups without a size bound. ``fn`` without type hints is treated as a
+    grouped aggregate too.
     """
-    return F.pandas_udf(fn, return_type)
+    if getattr(fn, "__annotations__", None):
+        return F.pandas_udf(fn, return_type)
+    import warnings
+
+    from pyspark.sql.pandas.functions import PandasUDFType
+
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", FutureWarning)
+        warnings.simplefilter("ignore", UserWarning)
+        return F.pandas_udf(fn, return_type, PandasUDFType.GROUPED_AGG)
 
 
 def with_context(

@@ -8,7 +8,7 @@ combined log format, and it yields typed fields.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A double quote, the method (ASCII word characters), whitespace, then the
@@ -36,8 +36,24 @@ def request_url(line: Column) -> Column:
     return F.regexp_extract(line, REQUEST_URL_PATTERN, 1)
 
 
-def _group(line: Column, index: int) -> Column:
-    return F.regexp_extract(line, LOG_LINE_PATTERN, index)
+GROUP_COUNT = 11
+_SEPARATOR = "\u0000"
+
+
+def _groups_one_pass(line: Column) -> Column:
+    """All groups of a matching line from a single regular-expression pass.
+
+    The anchored pattern rewrites a matching line into its groups joined by
+    NUL and leaves any other line unchanged, so splitting gives eleven parts
+    exactly when the line matched. Lines that hold a NUL themselves take the
+    per-group path instead.
+    """
+    joined = F.regexp_replace(line, LOG_LINE_PATTERN, _SEPARATOR.join(f"${i}" for i in range(1, GROUP_COUNT + 1)))
+    return F.split(joined, _SEPARATOR, -1)
+
+
+def _groups_per_group(line: Column) -> Column:
+    return F.array(*[F.regexp_extract(line, LOG_LINE_PATTERN, i) for i in range(1, GROUP_COUNT + 1)])
 
 
 def _unquote(quoted: Column) -> Column:
@@ -47,30 +63,57 @@ def _unquote(quoted: Column) -> Column:
     )
 
 
+def _fields(g: Column) -> Column:
+    """Typed struct from the array of eleven group texts."""
+    stamp = F.try_to_timestamp(g[3], F.lit(STAMP_FORMAT))
+    user, size = g[2], g[8]
+    return F.struct(
+        g[0].alias("host"),
+        F.when(user == "-", F.lit(None).cast("string")).otherwise(user).alias("user"),
+        stamp.alias("event_ts"),
+        g[4].alias("method"),
+        g[5].alias("url"),
+        g[6].alias("protocol"),
+        g[7].cast("int").alias("status"),
+        F.when(size == "-", F.lit(None).cast("bigint")).otherwise(size.cast("bigint")).alias("bytes"),
+        _unquote(g[9]).alias("referrer"),
+        _unquote(g[10]).alias("agent"),
+    )
+
+
 def parse_log_line(line: Column) -> Column:
     """Typed fields of a log line, or null when the line does not parse.
 
     The result is a struct of host, user, event_ts, method, url, protocol,
     status, bytes, referrer and agent. A line parses only if it matches the
     format in full and its time stamp is a real date and time; the stamp
-    becomes a UTC instant using the offset written in it.
+    becomes a UTC instant using the offset written in it. Prefer
+    ``parse_log_lines`` on a DataFrame, which runs the expression once per line.
     """
-    stamp = F.try_to_timestamp(_group(line, 4), F.lit(STAMP_FORMAT))
-    user = _group(line, 3)
-    size = _group(line, 9)
-    fields = F.struct(
-        _group(line, 1).alias("host"),
-        F.when(user == "-", F.lit(None).cast("string")).otherwise(user).alias("user"),
-        stamp.alias("event_ts"),
-        _group(line, 5).alias("method"),
-        _group(line, 6).alias("url"),
-        _group(line, 7).alias("protocol"),
-        _group(line, 8).cast("int").alias("status"),
-        F.when(size == "-", F.lit(None).cast("bigint")).otherwise(size.cast("bigint")).alias("bytes"),
-        _unquote(_group(line, 10)).alias("referrer"),
-        _unquote(_group(line, 11)).alias("agent"),
+    has_separator = line.contains(_SEPARATOR)
+    groups = F.when(has_separator, _groups_per_group(line)).otherwise(_groups_one_pass(line))
+    rec = _fields(groups)
+    return F.when((F.size(groups) == GROUP_COUNT) & line.rlike(LOG_LINE_PATTERN) & rec["event_ts"].isNotNull(), rec)
+
+
+def parse_log_lines(df: DataFrame, line_col: str = "line", out_col: str = "rec") -> DataFrame:
+    """Add ``out_col``: the typed fields of each line, or null when it does not parse.
+
+    The groups are computed in a projection of their own, so the regular
+    expression runs once per line however many fields read them.
+    """
+    line = F.col(line_col)
+    has_separator = line.contains(_SEPARATOR)
+    fast = _groups_one_pass(line)
+    staged = df.withColumn(
+        "_groups",
+        F.when(has_separator, F.when(line.rlike(LOG_LINE_PATTERN), _groups_per_group(line))).otherwise(
+            F.when(F.size(fast) == GROUP_COUNT, fast)
+        ),
     )
-    return F.when(line.rlike(LOG_LINE_PATTERN) & stamp.isNotNull(), fields)
+    rec = _fields(F.col("_groups"))
+    typed = staged.withColumn("_rec", F.when(F.col("_groups").isNotNull(), rec))
+    return typed.withColumn(out_col, F.when(F.col("_rec.event_ts").isNotNull(), F.col("_rec"))).drop("_groups", "_rec")
 
 
 def utc_day(ts: Column) -> Column:

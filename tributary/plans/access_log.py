@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.functions.accesslog import LOG_LINE_PATTERN, parse_log_line, request_url, utc_day
+from tributary.functions.accesslog import LOG_LINE_PATTERN, parse_log_lines, request_url, utc_day
 from tributary.operators.ordering import group_first, group_top_k, ranked_top, zip_with_index
 from tributary.sources.tables import read_table
 
@@ -77,13 +77,19 @@ def url_count_job(spark: SparkSession, input_path: str, output_path: str) -> Non
 
 
 def deduplicated(log: DataFrame) -> DataFrame:
-    """One row per ``line_id``; rows sharing a line_id are copies of one record."""
-    return log.dropDuplicates(["line_id"])
+    """One row per ``line_id``; rows sharing a line_id are copies of one record.
+
+    Copies are identical rows, so a whole-row distinct removes them. It plans
+    as a hash aggregate on the row itself, combined on the map side; a
+    de-duplication on ``line_id`` alone would carry the other columns in
+    ``first()`` buffers of variable width and fall back to a sort aggregate.
+    """
+    return log.distinct()
 
 
 def parse_records(log: DataFrame) -> DataFrame:
     """The de-duplicated log with a ``rec`` struct, null where the line does not parse."""
-    return deduplicated(log).withColumn("rec", parse_log_line(F.col("line")))
+    return parse_log_lines(deduplicated(log))
 
 
 def typed_records(parsed: DataFrame) -> DataFrame:

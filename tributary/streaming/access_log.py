@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tributary.functions.accesslog import parse_log_line, request_url
+from tributary.functions.accesslog import parse_log_lines, request_url
 from tributary.plans.access_log import RECORD_COLUMNS
 
 RAW_LOG_SCHEMA = "line_id bigint, server string, ingest_ts timestamp, line string"
@@ -85,7 +85,7 @@ def ingest_stream(
     """Parse records as they arrive: typed rows to one table, unparsed lines
     to a quarantine table, one row per ``line_id`` across the whole stream."""
     use_rocksdb_state(log.sparkSession)
-    parsed = log.dropDuplicates(["line_id"]).withColumn("rec", parse_log_line(F.col("line")))
+    parsed = parse_log_lines(log.dropDuplicates(["line_id"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stored = batch.persist()
@@ -109,7 +109,7 @@ def read_ingested(spark: SparkSession, typed_output: str) -> DataFrame:
 
 
 def _parsed_records(log: DataFrame) -> DataFrame:
-    parsed = log.withColumn("rec", parse_log_line(F.col("line"))).where(F.col("rec").isNotNull())
+    parsed = parse_log_lines(log).where(F.col("rec").isNotNull())
     return parsed.select("line_id", F.col("rec.event_ts").alias("event_ts"), F.col("rec.url").alias("url"))
 
 

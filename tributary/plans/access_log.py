@@ -88,23 +88,36 @@ def deduplicated(log: DataFrame) -> DataFrame:
 
 
 def parse_records(log: DataFrame) -> DataFrame:
-    """The de-duplicated log with a ``rec`` struct, null where the line does not parse."""
-    return parse_log_lines(deduplicated(log))
+    """The log with a ``rec`` struct, null where the line does not parse.
 
+    Parsing happens before any shuffle, in the scan's tasks: copies of a
+    record parse identically, so de-duplication can then move only the
+    fields a report needs instead of the raw line.
+    """
+    return parse_log_lines(log)
 
-def typed_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("rec").isNotNull()).select(
-        "line_id", "server", "ingest_ts", *[F.col(f"rec.{c}").alias(c) for c in RECORD_COLUMNS[3:]]
-    )
+
+def typed_records(parsed: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """One row per parsed ``line_id`` with ``fields`` (all record columns by default)."""
+    wanted = RECORD_COLUMNS if fields is None else ["line_id", *[c for c in fields if c != "line_id"]]
+    stored = {"line_id", "server", "ingest_ts"}
+    cols = [F.col(c) if c in stored else F.col(f"rec.{c}").alias(c) for c in wanted]
+    return parsed.where(F.col("rec").isNotNull()).select(*cols).distinct()
 
 
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("rec").isNull()).select("line_id", "server", "ingest_ts", "line")
+    """One row per ``line_id`` whose line does not parse, as stored."""
+    return parsed.where(F.col("rec").isNull()).select("line_id", "server", "ingest_ts", "line").distinct()
 
 
-def records(log: DataFrame) -> DataFrame:
-    """Typed request records: lines that parse, one per ``line_id``."""
-    return typed_records(parse_records(log))
+def records(log: DataFrame, fields: list[str] | None = None) -> DataFrame:
+    """Typed request records: lines that parse, one per ``line_id``.
+
+    ``fields`` names the record columns a report needs; only those (with the
+    line id) are shuffled for the de-duplication.
+    """
+    raw = ["line_id", "line", *[c for c in ("server", "ingest_ts") if fields is None or c in fields]]
+    return typed_records(parse_records(log.select(*raw)), fields)
 
 
 def access_log_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -175,9 +188,13 @@ def hits_by_day(recs: DataFrame) -> DataFrame:
     return _with_day(recs).groupBy("day", "url").agg(F.count(F.lit(1)).alias("hits"))
 
 
+def _records(spark: SparkSession, base: str, fields: list[str]) -> DataFrame:
+    return records(read_table(spark, base, "access_log"), fields)
+
+
 def url_hits_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Requests per URL and UTC day of the request."""
-    return hits_by_day(access_log_ingest(spark, base))
+    return hits_by_day(_records(spark, base, ["event_ts", "url"]))
 
 
 URL_HITS_BY_DAY_SQL = RECORDS_CTE + "SELECT day, url, COUNT(*) AS hits FROM records GROUP BY day, url"
@@ -185,7 +202,7 @@ URL_HITS_BY_DAY_SQL = RECORDS_CTE + "SELECT day, url, COUNT(*) AS hits FROM reco
 
 def top_urls_per_day(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
     """The ``k`` most requested URLs of each day, ranked."""
-    ranked = group_top_k(hits_by_day(access_log_ingest(spark, base)), ["day"], [F.desc("hits"), F.asc("url")], k)
+    ranked = group_top_k(hits_by_day(_records(spark, base, ["event_ts", "url"])), ["day"], [F.desc("hits"), F.asc("url")], k)
     return ranked.select("day", "rank", "url", "hits")
 
 
@@ -219,7 +236,7 @@ def with_status_class(spark: SparkSession, recs: DataFrame) -> DataFrame:
 
 def hits_by_status_class(spark: SparkSession, base: str) -> DataFrame:
     """Requests and bytes served per UTC day and status class."""
-    recs = with_status_class(spark, _with_day(access_log_ingest(spark, base)))
+    recs = with_status_class(spark, _with_day(_records(spark, base, ["event_ts", "status", "bytes"])))
     return recs.groupBy("day", "status_class").agg(
         F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("bytes")
     )
@@ -245,7 +262,7 @@ def daily_hits_gapfill(
     log = read_table(spark, base, "access_log")
     start, end = datetime.date.fromisoformat(first_day), datetime.date.fromisoformat(last_day)
     counts = (
-        _with_day(records(log))
+        _with_day(records(log, ["server", "event_ts"]))
         .where((F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
         .groupBy("server", "day")
         .agg(F.count(F.lit(1)).alias("requests"))
@@ -283,7 +300,7 @@ SELECT ROW_NUMBER() OVER (ORDER BY ingest_ts, line_id) - 1 AS pos, line_id, inge
 
 def late_arrivals(spark: SparkSession, base: str, delay_seconds: int = 3600) -> DataFrame:
     """Records collected more than ``delay_seconds`` after their event time."""
-    recs = access_log_ingest(spark, base)
+    recs = _records(spark, base, ["server", "ingest_ts", "event_ts"])
     lag = F.unix_micros("ingest_ts") - F.unix_micros("event_ts")
     return recs.where(lag > F.lit(delay_seconds * 1_000_000)).select(
         "line_id", "server", "event_ts", "ingest_ts", F.floor(lag / F.lit(1_000_000)).cast("bigint").alias("delay_seconds")
@@ -299,7 +316,7 @@ FROM records WHERE epoch_us(ingest_ts) - epoch_us(event_ts) > 3600000000
 
 def host_request_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per client host: requests, distinct URLs, error responses, first and last request."""
-    recs = access_log_ingest(spark, base)
+    recs = _records(spark, base, ["host", "url", "status", "event_ts"])
     per_url = recs.groupBy("host", "url").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum((F.col("status") >= 400).cast("int")).alias("e"),
@@ -335,7 +352,7 @@ def sample_lines_per_server(spark: SparkSession, base: str, n: int = 5) -> DataF
 
 def approx_distinct_hosts_per_day(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct client hosts per UTC day (HyperLogLog++, ``rsd`` relative error)."""
-    recs = _with_day(access_log_ingest(spark, base))
+    recs = _with_day(_records(spark, base, ["host", "event_ts"]))
     return recs.groupBy("day").agg(F.approx_count_distinct("host", rsd).cast("double").alias("hosts"))
 
 
@@ -345,7 +362,7 @@ def approx_bytes_percentiles(spark: SparkSession, base: str, accuracy: int = 10_
     ``percentile_approx`` keeps a bounded quantile summary per group, with
     rank error at most ``1 / accuracy``, and returns values of the data.
     """
-    recs = with_status_class(spark, access_log_ingest(spark, base)).where(F.col("bytes").isNotNull())
+    recs = with_status_class(spark, _records(spark, base, ["status", "bytes"])).where(F.col("bytes").isNotNull())
     q = recs.groupBy("status_class").agg(
         F.percentile_approx("bytes", [0.5, 0.9, 0.99], accuracy).alias("q")
     )

@@ -348,15 +348,17 @@ def order_status_summary(spark: SparkSession, base: str) -> DataFrame:
     Two aggregation levels instead of a distinct aggregate: the first groups
     by (status, order key) with a map-side partial aggregate, the second rolls
     those up per status, so no row is duplicated for the distinct count.
+    Dates are compared as parsed dates, whose fixed-width buffers keep both
+    levels hash aggregates.
     """
-    orders = read_table(spark, base, "order_records")
+    orders = read_table(spark, base, "order_records").withColumn("_day", strict_iso_date(F.col("o_orderdate")))
     per_key = orders.groupBy("o_orderstatus", "o_orderkey").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("o_totalprice").alias("lo"),
         F.max("o_totalprice").alias("hi"),
         F.sum(price("o_totalprice")).alias("total"),
-        F.min("o_orderdate").alias("first"),
-        F.max("o_orderdate").alias("last"),
+        F.min("_day").alias("first"),
+        F.max("_day").alias("last"),
     )
     return per_key.groupBy("o_orderstatus").agg(
         F.sum("n").alias("orders"),
@@ -364,8 +366,8 @@ def order_status_summary(spark: SparkSession, base: str) -> DataFrame:
         F.min("lo").alias("min_total"),
         F.max("hi").alias("max_total"),
         exact_sum(F.col("total")).alias("sum_total"),
-        F.min("first").alias("first_date"),
-        F.max("last").alias("last_date"),
+        F.date_format(F.min("first"), "yyyy-MM-dd").alias("first_date"),
+        F.date_format(F.max("last"), "yyyy-MM-dd").alias("last_date"),
     )
 
 

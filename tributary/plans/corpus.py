@@ -34,12 +34,17 @@ def word_count(spark: SparkSession, base: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Read plain text lines and write ``count,word`` lines without quoting."""
-    from tributary.sinks.text import WriteMode, write_csv
+    """Read plain text lines and write ``count,word`` lines without quoting.
+
+    The count comes first, so a word holding a comma still reads back
+    unambiguously (split at the first comma); words never hold line breaks.
+    """
+    from tributary.sinks.text import WriteMode
     from tributary.sources.text import read_text
 
     counts = count_words(read_text(spark, input_path), line_col="value")
-    write_csv(counts, output_path, field_delimiter=",", mode=WriteMode.OVERWRITE)
+    lines = counts.select(F.concat_ws(",", F.col("count").cast("string"), F.col("word")).alias("value"))
+    lines.write.mode(WriteMode.OVERWRITE.value).text(output_path)
 
 
 def word_count_by_source(spark: SparkSession, base: str) -> DataFrame:

@@ -147,11 +147,12 @@ def mine(
     all_sets = [level_sets]
     all_cands = []
     level = 1
-    while max_size is None or level < max_size:
-        if level_sets.isEmpty():
-            break
-        cands = prune_candidates(generate_candidates(level_sets), level_sets)
+    while (max_size is None or level < max_size) and not level_sets.isEmpty():
+        # Candidates derive from the last checkpoint in a few small steps, so
+        # they are only cached: a lost copy is recomputed from that checkpoint.
+        cands = prune_candidates(generate_candidates(level_sets), level_sets).persist()
         if cands.isEmpty():
+            cands.unpersist()
             break
         ext = (
             occurrences.alias("o")
@@ -159,21 +160,21 @@ def mine(
             .where(F.col("p.item") > F.col("o.last"))
             .select("basket_id", F.array_append("o.items", F.col("p.item")).alias("items"), F.col("p.item").alias("last"))
         )
-        wanted = ext.join(broadcast_if_small(cands.select("items")), "items", "left_semi")
+        # Extensions that are candidates, stored once: counted here and, once
+        # the frequent ones are known, kept as the next level's occurrences.
+        wanted = ext.join(broadcast_if_small(cands.select("items")), "items", "left_semi").checkpoint(eager=True)
         counts = wanted.groupBy("items").agg(F.count(F.lit(1)).alias("frequency"))
         counted = cands.join(counts, "items", "left").select(
             "items", "level", "kept", F.coalesce("frequency", F.lit(0)).alias("frequency")
         ).checkpoint(eager=True)
+        cands.unpersist()
         all_cands.append(counted)
         level += 1
-        level_sets = (
-            counted.where(F.col("kept") & (F.col("frequency") >= F.lit(threshold)))
-            .select("items", "frequency", F.lit(level).alias("level"))
+        level_sets = counted.where(F.col("kept") & (F.col("frequency") >= F.lit(threshold))).select(
+            "items", "frequency", F.lit(level).alias("level")
         )
         all_sets.append(level_sets)
-        occurrences = wanted.join(
-            broadcast_if_small(level_sets.select("items")), "items", "left_semi"
-        ).checkpoint(eager=True)
+        occurrences = wanted.join(broadcast_if_small(level_sets.select("items")), "items", "left_semi")
 
     itemsets = all_sets[0]
     for part in all_sets[1:]:

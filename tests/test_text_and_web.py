@@ -69,3 +69,12 @@ def test_visit_reports(spark, tables):
     assert rows_of(W.dangling_visits(spark, base)) == [("z", 1, "2008-01-01", "2008-01-01")]
     country = {r.country_code: (r.visits, r.urls, r.revenue) for r in W.ad_revenue_by_country(spark, base).collect()}
     assert country == {"FR": (2, 1, 1.5), "US": (3, 2, 5.0)}
+
+
+def test_distinct_visitors_estimate(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    visits = spark.read.parquet(f"{base}/web_visits.parquet")
+    exact = {r.url: r.n for r in visits.groupBy("url").agg(F.countDistinct("source_ip").alias("n")).collect()}
+    got = {r.url: r.visitors for r in W.approx_distinct_visitors_per_url(spark, base).collect()}
+    assert set(got) == set(exact)
+    assert all(abs(got[u] - exact[u]) <= 0.05 * exact[u] for u in exact)

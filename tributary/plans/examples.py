@@ -934,6 +934,9 @@ def pandas_order_line_groups(spark: SparkSession, base: str) -> DataFrame:
     return J.co_group_apply(orders, lines, ["o_orderkey"], _reconcile, "orderkey long, order_rows long, line_rows long")
 
 
+MAX_SIDE_ROWS = 10_000
+
+
 def _nation_names(batch: pd.DataFrame, state, partition: int) -> pd.DataFrame:
     _, names = state
     return pd.DataFrame({"c_custkey": batch["c_custkey"], "nation": batch["c_nationkey"].map(names)})
@@ -942,7 +945,10 @@ def _nation_names(batch: pd.DataFrame, state, partition: int) -> pd.DataFrame:
 def customers_with_nation_names(spark: SparkSession, base: str) -> DataFrame:
     """``udf_with_context``: customer nation names looked up in side data shipped
     once per executor (the 25-row nation table)."""
-    nations = {r["n_nationkey"]: r["n_name"] for r in read_table(spark, base, "nation").limit(1000).collect()}
+    rows = read_table(spark, base, "nation").select("n_nationkey", "n_name").limit(MAX_SIDE_ROWS + 1).collect()
+    if len(rows) > MAX_SIDE_ROWS:
+        raise ValueError(f"the nation table has more than {MAX_SIDE_ROWS} rows; join it instead of shipping it")
+    nations = {r["n_nationkey"]: r["n_name"] for r in rows}
     customers = read_table(spark, base, "customer_records").select("c_custkey", "c_nationkey")
     return U.with_context(customers, dict, _nation_names, "c_custkey long, nation string", side=nations)
 

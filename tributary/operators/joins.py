@@ -139,14 +139,28 @@ def self_join(
     )
 
 
+def _distinct_keys(right: DataFrame, right_keys: Sequence[Key]) -> tuple[DataFrame, list[str]]:
+    """The right side reduced to its distinct join keys.
+
+    A semi or anti join only asks whether a key exists, so duplicates on the
+    right are dropped first; the map-side partial aggregate collapses a hot
+    key to one row per task before the shuffle.
+    """
+    names = [f"_key{i}" for i in range(len(right_keys))]
+    keys = right.select(*[_key(right, k).alias(n) for k, n in zip(right_keys, names)]).distinct()
+    return keys, names
+
+
 def semi_join(left: DataFrame, right: DataFrame, left_keys, right_keys) -> DataFrame:
     """Left rows that have a match, each once."""
-    return left.join(right, _condition(left, right, left_keys, right_keys), "left_semi")
+    keys, names = _distinct_keys(right, right_keys)
+    return left.join(keys, _condition(left, keys, left_keys, names), "left_semi")
 
 
 def anti_join(left: DataFrame, right: DataFrame, left_keys, right_keys) -> DataFrame:
     """Left rows without a match; repeated left rows stay repeated."""
-    return left.join(right, _condition(left, right, left_keys, right_keys), "left_anti")
+    keys, names = _distinct_keys(right, right_keys)
+    return left.join(keys, _condition(left, keys, left_keys, names), "left_anti")
 
 
 def cross(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -100,7 +100,12 @@ def zip_with_index(df: DataFrame, index_col: str = "id", order: Sequence[Column]
     from tributary.session import checkpoint_root
 
     checkpoint_root(df.sparkSession)
-    source = df.orderBy(*order) if order else df
+    if order:
+        # A per-row tiebreak lets range partitioning split a long run of equal
+        # keys (for example many copies of one row) across partitions.
+        source = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
+    else:
+        source = df
     tagged = (
         source.withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())

@@ -18,9 +18,10 @@ Instead the job keeps *occurrences*: one ``(basket, itemset)`` row for every
 frequent itemset a basket holds. Level k+1 extends each occurrence by the
 basket's frequent items larger than the itemset's last item (an equi-join on
 the basket), keeps the extensions that are candidates, and counts them per
-itemset with a map-side partial aggregate. Occurrences stay hash-partitioned
-by basket between levels, so the join never reshuffles them, and each level
-is cut from its lineage with a reliable checkpoint. Only level sizes reach
+itemset with a map-side partial aggregate. The join shuffles on the basket every
+level, which lets adaptive execution split a basket holding a large share of
+the rows across tasks, and each level is cut from its lineage with a reliable
+checkpoint. Only level sizes reach
 the driver.
 """
 
@@ -134,14 +135,10 @@ def mine(
         F.array("item").alias("items"), "frequency", F.lit(1).alias("level")
     ).checkpoint(eager=True)
 
-    # Distinct (basket, item) rows of frequent items, partitioned by basket once.
+    # Distinct (basket, item) rows of frequent items. Each level's join on the
+    # basket shuffles both sides, so adaptive execution can split a huge basket.
     frequent_items = singles.select("item")
-    pairs = (
-        items.join(broadcast_if_small(frequent_items), "item", "left_semi")
-        .distinct()
-        .repartition("basket_id")
-        .checkpoint(eager=True)
-    )
+    pairs = items.join(broadcast_if_small(frequent_items), "item", "left_semi").distinct().checkpoint(eager=True)
     occurrences = pairs.select("basket_id", F.array("item").alias("items"), F.col("item").alias("last"))
 
     all_sets = [level_sets]

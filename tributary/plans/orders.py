@@ -284,7 +284,8 @@ def orders_without_lines(spark: SparkSession, base: str) -> DataFrame:
     """Order rows whose key has no line item at all; repeated rows stay repeated."""
     orders = read_table(spark, base, "order_records")
     lines = read_table(spark, base, "line_records")
-    return orders.join(lines, orders.o_orderkey == lines.l_orderkey, "left_anti").select(
+    line_keys = lines.select(F.col("l_orderkey").alias("o_orderkey")).distinct()
+    return orders.join(line_keys, "o_orderkey", "left_anti").select(
         "o_orderkey", "o_custkey", "o_orderstatus", "o_orderdate"
     )
 
@@ -327,9 +328,8 @@ def customers_with_orders(spark: SparkSession, base: str) -> DataFrame:
     """Customer records with at least one order, once each."""
     customers = read_table(spark, base, "customer_records")
     orders = read_table(spark, base, "order_records")
-    return customers.join(orders, customers.c_custkey == orders.o_custkey, "left_semi").select(
-        "c_custkey", "c_name", "c_mktsegment"
-    )
+    ordering = orders.select(F.col("o_custkey").alias("c_custkey")).distinct()
+    return customers.join(ordering, "c_custkey", "left_semi").select("c_custkey", "c_name", "c_mktsegment")
 
 
 CUSTOMERS_WITH_ORDERS_SQL = """

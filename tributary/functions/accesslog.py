@@ -99,20 +99,18 @@ def parse_log_line(line: Column) -> Column:
 def parse_log_lines(df: DataFrame, line_col: str = "line", out_col: str = "rec") -> DataFrame:
     """Add ``out_col``: the typed fields of each line, or null when it does not parse.
 
-    The groups are computed in a projection of their own, so the regular
-    expression runs once per line however many fields read them.
+    The groups are produced by a one-element ``explode`` (a generator node),
+    which the optimizer neither merges with the projections above it nor
+    pushes filters through. The regular expression therefore runs once per
+    line, however many fields and filters read its groups.
     """
     line = F.col(line_col)
     has_separator = line.contains(_SEPARATOR)
     fast = _groups_one_pass(line)
-    staged = df.withColumn(
-        "_groups",
-        F.when(has_separator, F.when(line.rlike(LOG_LINE_PATTERN), _groups_per_group(line))).otherwise(
-            F.when(F.size(fast) == GROUP_COUNT, fast)
-        ),
-    )
-    rec = _fields(F.col("_groups"))
-    typed = staged.withColumn("_rec", F.when(F.col("_groups").isNotNull(), rec))
+    groups = F.when(has_separator, F.when(line.rlike(LOG_LINE_PATTERN), _groups_per_group(line))).otherwise(fast)
+    staged = df.select("*", F.explode(F.array(groups)).alias("_groups"))
+    matched = F.coalesce(F.size("_groups") == GROUP_COUNT, F.lit(False))
+    typed = staged.withColumn("_rec", F.when(matched, _fields(F.col("_groups"))))
     return typed.withColumn(out_col, F.when(F.col("_rec.event_ts").isNotNull(), F.col("_rec"))).drop("_groups", "_rec")
 
 

@@ -15,14 +15,15 @@ Rules of counting (kept from the mined reports this replaces):
 How it runs. Mining is level-wise (Agrawal and Srikant, VLDB 1994), but
 support is not counted by testing every candidate against every basket.
 Instead the job keeps *occurrences*: one ``(basket, itemset)`` row for every
-frequent itemset a basket holds. Level k+1 extends each occurrence by the
-basket's frequent items larger than the itemset's last item (an equi-join on
-the basket), keeps the extensions that are candidates, and counts them per
-itemset with a map-side partial aggregate. The join shuffles on the basket every
-level, which lets adaptive execution split a basket holding a large share of
-the rows across tasks, and each level is cut from its lineage with a reliable
-checkpoint. Only level sizes reach
-the driver.
+frequent itemset a basket holds. Level k+1 joins each occurrence to the
+candidates that extend its itemset (keyed by the candidate's first k items),
+checks that the basket holds the added item with a semi-join on
+``(basket, item)``, and counts the survivors per itemset with a map-side
+partial aggregate. The work is linear in occurrences times candidates per
+prefix; no join pairs the items of one basket with each other, so a basket
+holding a large share of the rows costs no quadratic blow-up and its checks
+spread across tasks by item. Each level is cut from its lineage with a
+reliable checkpoint. Only level sizes reach the driver.
 """
 
 from __future__ import annotations
@@ -135,11 +136,11 @@ def mine(
         F.array("item").alias("items"), "frequency", F.lit(1).alias("level")
     ).checkpoint(eager=True)
 
-    # Distinct (basket, item) rows of frequent items. Each level's join on the
-    # basket shuffles both sides, so adaptive execution can split a huge basket.
+    # Distinct (basket, item) rows of frequent items: the membership table
+    # every level's check reads, keyed on both columns.
     frequent_items = singles.select("item")
     pairs = items.join(broadcast_if_small(frequent_items), "item", "left_semi").distinct().checkpoint(eager=True)
-    occurrences = pairs.select("basket_id", F.array("item").alias("items"), F.col("item").alias("last"))
+    occurrences = pairs.select("basket_id", F.array("item").alias("items"))
 
     all_sets = [level_sets]
     all_cands = []
@@ -151,15 +152,19 @@ def mine(
         if cands.isEmpty():
             cands.unpersist()
             break
-        ext = (
-            occurrences.alias("o")
-            .join(pairs.alias("p"), "basket_id")
-            .where(F.col("p.item") > F.col("o.last"))
-            .select("basket_id", F.array_append("o.items", F.col("p.item")).alias("items"), F.col("p.item").alias("last"))
+        # Each occurrence meets only the candidates that extend its itemset;
+        # the basket must then hold the candidate's last item.
+        extensions = cands.select(
+            F.slice("items", 1, F.col("level") - 1).alias("prefix"),
+            F.element_at("items", -1).alias("item"),
+            "items",
+        )
+        tests = occurrences.withColumnRenamed("items", "prefix").join(broadcast_if_small(extensions), "prefix")
+        # Candidate occurrences, stored once: counted here and, once the
+        # frequent ones are known, kept as the next level's occurrences.
+        wanted = (
+            tests.join(pairs, ["basket_id", "item"], "left_semi").select("basket_id", "items").checkpoint(eager=True)
         )
-        # Extensions that are candidates, stored once: counted here and, once
-        # the frequent ones are known, kept as the next level's occurrences.
-        wanted = ext.join(broadcast_if_small(cands.select("items")), "items", "left_semi").checkpoint(eager=True)
         counts = wanted.groupBy("items").agg(F.count(F.lit(1)).alias("frequency"))
         counted = cands.join(counts, "items", "left").select(
             "items", "level", "kept", F.coalesce("frequency", F.lit(0)).alias("frequency")

@@ -420,9 +420,3 @@ def top_urls_bounded(urls: DataFrame, k: int = 20, capacity: int = 4096) -> Data
 def approx_top_urls(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The ``k`` most requested URLs of the raw log, from bounded-memory summaries."""
     return top_urls_bounded(request_urls(read_table(spark, base, "access_log")), k)
-
-
-HITS_PER_MINUTE_SQL = RECORDS_CTE + """
-SELECT CAST(date_trunc('minute', timezone('UTC', event_ts)) AS TIMESTAMP) AS window_start, url, COUNT(*) AS hits
-FROM records GROUP BY 1, 2
-"""

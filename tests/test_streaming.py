@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -27,3 +29,27 @@ def test_counts_survive_a_restart(spark, data_dir, tmp_path):
     S.ingest_stream(S.read_log_stream(spark, landing, 1), typed, quarantine, ckpt2).awaitTermination()
     assert rows_of(S.current_url_counts(spark, out)) == rows_of(A.url_count(spark, base))
     assert rows_of(S.read_ingested(spark, typed)) == rows_of(A.access_log_ingest(spark, base))
+
+
+def _log_row(line_id, minute, second, url):
+    # Made-up log line in the combined format, for the test only.
+    line = f'10.0.0.{line_id % 250} - - [01/Mar/2026:10:{minute:02d}:{second:02d} +0000] "GET {url} HTTP/1.1" 200 512'
+    return (line_id, "web-01", datetime.datetime(2026, 3, 1, 10, minute, second), line)
+
+
+def test_watermark_finalises_minutes_and_drops_late_records(spark, tmp_path):
+    schema = "line_id long, server string, ingest_ts timestamp, line string"
+    landing, ckpt, out = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    first = [_log_row(1, 0, 5, "/a"), _log_row(2, 0, 40, "/a"), _log_row(3, 30, 0, "/b")]
+    # Second delivery: a copy of record 3, a record 25 minutes behind the
+    # latest event seen (past the 10-minute allowance), and a new minute.
+    second = [_log_row(3, 30, 0, "/b"), _log_row(4, 5, 0, "/a"), _log_row(5, 45, 0, "/c")]
+    for rows in (first, second):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+        S.hits_per_minute_watermarked(S.read_log_stream(spark, landing), out, ckpt).awaitTermination()
+    got = rows_of(S.finalized_minute_hits(spark, out))
+    # The watermark ends at 10:35, so 10:45 is still open; 10:05 arrived too late.
+    assert got == [
+        (datetime.datetime(2026, 3, 1, 10, 0), "/a", 2),
+        (datetime.datetime(2026, 3, 1, 10, 30), "/b", 1),
+    ]

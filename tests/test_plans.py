@@ -92,3 +92,18 @@ def test_no_join_without_a_key(spark, base, query):
     plan = plan_of(query(spark, base))
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInPandas",
+                "FlatMapCoGroupsInPandas", "AggregateInPandas", "PythonUDTF")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [itemsets.frequent_itemsets, itemsets.association_rules, itemsets.candidate_frequencies, graph.triangles,
+     graph.vertex_triangle_counts, orders.order_price, orders.shipping_priority, orders.returned_items,
+     weblog.web_log_analysis, access_log.url_count, corpus.word_count],
+)
+def test_query_plans_run_no_python(spark, base, query):
+    plan = plan_of(query(spark, base))
+    assert not [node for node in PYTHON_NODES if node in plan]

@@ -8,6 +8,7 @@ Only a local session without that setting gets a private temporary folder.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -30,6 +31,37 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tribu
     )
 
 
+def scale_settings(shuffle_bytes: int, partition_bytes: int = 256 << 20, executors_cores: int = 0) -> dict[str, str]:
+    """Settings that keep scan splits and shuffle partitions near ``partition_bytes``.
+
+    ``shuffle_bytes`` is the largest expected shuffle of a job (after column
+    pruning and map-side combining, often a tenth of the scanned bytes or
+    less). The shuffle partition count is sized so each reduce task reads
+    about ``partition_bytes``, never fewer than ``executors_cores`` tasks;
+    adaptive execution then coalesces small partitions and splits skewed ones
+    around the same target.
+    """
+    partitions = max(executors_cores, math.ceil(shuffle_bytes / partition_bytes), 1)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
+def apply_unset(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    """Set each of ``settings`` that the session has not set explicitly; return those applied."""
+    explicit = {row[0] for row in spark.sql("SET").collect()}
+    applied = {key: value for key, value in settings.items() if key not in explicit}
+    for key, value in applied.items():
+        spark.conf.set(key, value)
+    return applied
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that reliable checkpoints and work tables go to.
 

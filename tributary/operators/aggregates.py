@@ -146,8 +146,10 @@ def reduce_group(
 
     With ``combine`` (the reducer is combinable), each partition first
     reduces its own part of every group with ``combine``, so only partial
-    results are shuffled. Without it the group is shuffled whole and must
-    fit in one task's memory.
+    results are shuffled. A ``fn`` typed as
+    ``(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]``
+    receives each group as a stream of Arrow batches and never holds it
+    whole; a ``fn`` taking one frame holds its group in memory.
     """
     source = df
     if combine is not None:

@@ -246,6 +246,6 @@ def co_group_apply(
     schema: T.StructType | str,
 ) -> DataFrame:
     """Arbitrary pandas code over the two groups of each key; a side without
-    the key arrives as an empty frame. Each group is held in memory, so this
-    suits groups of bounded size."""
+    the key arrives as an empty frame. Each group is held in memory, so reduce
+    each side per key with native aggregates first when a key can be large."""
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)

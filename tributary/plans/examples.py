@@ -494,14 +494,21 @@ def folded_quantity(spark: SparkSession, base: str) -> DataFrame:
 FOLDED_QUANTITY_SQL = "SELECT SUM(l_quantity) AS l_quantity FROM line_records HAVING COUNT(*) > 0"
 
 
-def _order_shape(pdf: pd.DataFrame) -> pd.DataFrame:
-    return pd.DataFrame(
-        {"l_orderkey": [pdf["l_orderkey"].iloc[0]], "lines": [len(pdf)], "top_price": [pdf["l_extendedprice"].max()]}
-    )
+def _order_shape(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    lines, top = 0, None
+    for batch in batches:
+        lines += len(batch)
+        batch_top = batch["l_extendedprice"].max()
+        top = batch_top if top is None or batch_top > top else top
+    yield pd.DataFrame({"l_orderkey": [key[0]], "lines": [lines], "top_price": [top]})
 
 
 def order_shapes(spark: SparkSession, base: str) -> DataFrame:
-    """``reduce_group``: per order, line count and top price from the whole group (pandas)."""
+    """``reduce_group``: per order, line count and top price from the whole group.
+
+    The pandas function takes the group as an iterator of Arrow batches, so an
+    order holding a large share of the lines is streamed, never held whole.
+    """
     lines = _lines(spark, base).select("l_orderkey", "l_extendedprice")
     return agg.reduce_group(lines, ["l_orderkey"], _order_shape, "l_orderkey long, lines long, top_price double")
 
@@ -924,16 +931,27 @@ PRICE_SPREAD_PER_MODE_SQL = "SELECT l_shipmode, MAX(l_extendedprice) - MIN(l_ext
 
 def _reconcile(orders: pd.DataFrame, lines: pd.DataFrame) -> pd.DataFrame:
     key = orders["o_orderkey"].iloc[0] if len(orders) else lines["o_orderkey"].iloc[0]
-    return pd.DataFrame({"orderkey": [key], "order_rows": [len(orders)], "line_rows": [len(lines)]})
+    return pd.DataFrame(
+        {"orderkey": [key], "order_rows": [int(orders["rows"].sum())], "line_rows": [int(lines["rows"].sum())]}
+    )
 
 
 def pandas_order_line_groups(spark: SparkSession, base: str) -> DataFrame:
-    """``udf_co_group``: order rows and line rows per key, counted by pandas code over both groups."""
-    orders = _orders(spark, base).select("o_orderkey")
-    lines = _lines(spark, base).select(F.col("l_orderkey").alias("o_orderkey"))
+    """``udf_co_group``: order rows and line rows per key, reconciled by pandas code over both groups.
+
+    Each side is first counted per key by a native aggregate (combined on the
+    map side), so the pandas code sees at most one row per side and key, even
+    for an order holding a large share of the lines.
+    """
+    orders = _orders(spark, base).groupBy("o_orderkey").agg(F.count(F.lit(1)).alias("rows"))
+    lines = _lines(spark, base).groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.count(F.lit(1)).alias("rows"))
     return J.co_group_apply(orders, lines, ["o_orderkey"], _reconcile, "orderkey long, order_rows long, line_rows long")
 
 
+# The pandas reconciliation returns what the native co-group returns.
+PANDAS_ORDER_LINE_GROUPS_SQL = ORDER_LINE_GROUPS_SQL
+
+
 MAX_SIDE_ROWS = 10_000
 
 

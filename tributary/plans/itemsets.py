@@ -148,10 +148,8 @@ def mine(
     while (max_size is None or level < max_size) and not level_sets.isEmpty():
         # Candidates derive from the last checkpoint in a few small steps, so
         # they are only cached: a lost copy is recomputed from that checkpoint.
+        # No candidates means an empty next level, which ends the loop above.
         cands = prune_candidates(generate_candidates(level_sets), level_sets).persist()
-        if cands.isEmpty():
-            cands.unpersist()
-            break
         # Each occurrence meets only the candidates that extend its itemset;
         # the basket must then hold the candidate's last item.
         extensions = cands.select(

@@ -185,11 +185,14 @@ def approx_triangle_count(
     """
     clean = _clean_edges(spark, base)
     m = clean.count()
-    p = 1.0 if m <= edge_budget else edge_budget / m
+    p = 1.0
     sample = clean
-    if p < 1.0:
+    if m > edge_budget:
+        # The rate actually applied is a whole number of millionths.
+        kept = max(1, int(edge_budget / m * 1_000_000))
+        p = kept / 1_000_000
         bucket = F.pmod(F.xxhash64("u", "v", F.lit(seed)), F.lit(1_000_000))
-        sample = clean.where(bucket < F.lit(int(p * 1_000_000)))
+        sample = clean.where(bucket < F.lit(kept))
     count = enumerate_triangles(sample).agg(F.count(F.lit(1)).alias("n"))
     return count.select((F.col("n") / F.lit(p**3)).cast("double").alias("triangles"))
 

@@ -19,11 +19,13 @@ frequent itemset a basket holds. Level k+1 joins each occurrence to the
 candidates that extend its itemset (keyed by the candidate's first k items),
 checks that the basket holds the added item with a semi-join on
 ``(basket, item)``, and counts the survivors per itemset with a map-side
-partial aggregate. The work is linear in occurrences times candidates per
-prefix; no join pairs the items of one basket with each other, so a basket
-holding a large share of the rows costs no quadratic blow-up and its checks
-spread across tasks by item. Each level is cut from its lineage with a
-reliable checkpoint. Only level sizes reach the driver.
+partial aggregate. Only candidate extensions are ever generated (after
+pruning, far fewer than all extensions at the deeper levels), and no join is
+keyed on the basket alone: the extension join is keyed on the itemset and
+the check on ``(basket, item)``, so the work of a basket holding a large
+share of the rows spreads across tasks instead of landing in one. Each level
+is cut from its lineage with a reliable checkpoint. Only level sizes reach
+the driver.
 """
 
 from __future__ import annotations

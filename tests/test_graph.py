@@ -68,3 +68,15 @@ def test_no_triangles_gives_zero(spark, tables):
     base = tables(graph_edges=([(1, 2), (2, 3)], EDGE_SCHEMA))
     assert G.approx_triangle_count(spark, base).first().triangles == 0.0
     assert rows_of(G.top_degree_vertices(spark, base)) == [(1, 2, 2), (2, 1, 1), (3, 3, 1)]
+
+
+def test_hub_vertex_matches_brute_force(spark):
+    # A hub joined to every vertex of a ring: each ring edge closes one triangle.
+    ring = [(v, v % 200 + 1) for v in range(1, 201)]
+    spokes = [(0, v) for v in range(1, 201)]
+    edges = ring + spokes + [(v, 0) for v in range(1, 201, 7)]
+    want, _ = brute_triangles(edges)
+    frame = spark.createDataFrame(edges, EDGE_SCHEMA).repartition(8)
+    got = [tuple(r) for r in G.enumerate_triangles(G.canonical(frame)).collect()]
+    assert len(want) == 200
+    assert len(got) == len(want) and set(got) == want

@@ -127,3 +127,15 @@ def test_approximate_itemsets_within_error(spark, data_dir):
     for s, est in got.items():
         assert exact.get(s, 0) / n >= 0.045
         assert abs(est - exact[s] / n) <= 0.005
+
+
+def test_hot_basket_matches_brute_force(spark):
+    # One basket holds a third of the rows, mostly repeats of six items.
+    hot = [(0, i % 6 + 1) for i in range(600)]
+    rest = [(b, (b * 7 + j) % 9 + 1) for b in range(1, 301) for j in range(4)]
+    rows = hot + rest
+    want, n = brute_force(rows, 0.1)
+    result = M.mine(spark.createDataFrame(rows, BASKET_SCHEMA).repartition(8), 0.1)
+    got = {tuple(r["items"]): r["frequency"] for r in result.itemsets.collect()}
+    assert result.n == n
+    assert got == want

@@ -126,7 +126,7 @@ def repeated_around(group: Sequence[tuple[int, Entry]], length: int) -> Iterator
         owners.setdefault((suffix, before), []).extend(found)
     entries = sorted(owners)
     if len(entries) == 1:
-        after = before = [0]
+        after, before = [0], [0]
     else:
         after = longest_reach(entries, [0, *(common_prefix(a[0], b[0]) for a, b in zip(entries, entries[1:], strict=False))], length)
         turned = sorted((b, a, i) for i, (a, b) in enumerate(entries))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from tributary.llm.common import let
 
 #: Characters that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = " \t\n\x0b\x0c\r"
-SYMBOLS = "#*$%&|<>"
+_BLANK = r"\x20\x09-\x0D"
+SYMBOLS = "#*$%|<>&"
 COUNTS = [
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct_words", "n_capitals",
     "n_marks", "n_stops",
@@ -18,67 +21,64 @@ COUNTS = [
 
 def words_of(text: Column) -> Column:
     """Runs of characters other than blanks."""
-    return F.array_remove(F.split(F.translate(text, BLANKS[1:], " " * (len(BLANKS) - 1)), " "), "")
+    spaced = reduce(lambda t, blank: F.replace(t, F.lit(blank), F.lit(" ")), BLANKS[1:], text)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def _without(text: Column, chars: str) -> Column:
-    return F.length(F.translate(text, chars, ""))
+def _count(text: Column, chars: str) -> Column:
+    """How many characters of the class ``chars`` the text holds."""
+    return F.length(F.regexp_replace(text, f"[^{chars}]+", "")).cast("long")
 
 
-def repeated_window_words(words: Column, width: int = 8) -> Column:
-    """How many words lie in a ``width``-word window that occurs twice or more in ``words``.
+def repeated_window_words(words: Column) -> Column:
+    """How many words lie in an 8-word window that occurs twice or more in ``words``.
 
-    Windows are compared by 64-bit hashes, built from hashes of halves. Only
-    texts with a repeated window sort theirs.
+    Windows are compared by 64-bit hashes, built from the hashes of their
+    halves. A text without a repeated 4-word window, as most are, ends there.
     """
 
-    def doubled(hashes: Column, step: int) -> Column:
-        return let(hashes, lambda h: F.transform(
-            F.slice(h, 1, F.greatest(F.size(h) - step, F.lit(0))), lambda x, i: F.xxhash64(x, F.get(h, i + step))
-        ))
-
-    windows = F.transform(words, lambda w: F.xxhash64(w))
-    step = 1
-    while step < width:
-        windows = doubled(windows, step)
-        step *= 2
+    def windows(parts: Column, step: int, n: Column) -> Column:
+        return F.slice(F.transform(parts, lambda x, i: F.xxhash64(x, F.get(parts, i + step))), F.lit(1), F.greatest(n, F.lit(0)))
 
     def covered(h: Column) -> Column:
         pairs = F.array_sort(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
-        twice = let(pairs, lambda p: F.filter(
-            p, lambda x, i: (x["h"] == F.get(p, i - 1)["h"]).eqNullSafe(True) | (x["h"] == F.get(p, i + 1)["h"]).eqNullSafe(True)
-        ))
+        same = lambda x, other: F.coalesce(x["h"] == other["h"], F.lit(False))
+        twice = let(pairs, lambda p: F.filter(p, lambda x, i: same(x, F.get(p, i - 1)) | same(x, F.get(p, i + 1))))
         starts = F.array_sort(F.transform(twice, lambda x: x["i"]))
-        gaps = let(starts, lambda s: F.transform(
-            s, lambda x, i: F.least(F.lit(width), F.coalesce(F.get(s, i + 1) - x, F.lit(width)))
-        ))
+        gaps = let(starts, lambda s: F.transform(s, lambda x, i: F.least(F.lit(8), F.coalesce(F.get(s, i + 1) - x, F.lit(8)))))
         return F.aggregate(gaps, F.lit(0), lambda total, x: total + x)
 
-    return let(windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(covered(h)))
+    unique = lambda h: F.size(F.array_distinct(h)) == F.size(h)
+    n = F.size(words)
+    by_four = let(windows(words, 1, n - 1), lambda two: windows(two, 2, n - 3))
+    return let(by_four, lambda four: F.when(unique(four), 0).otherwise(
+        let(windows(four, 4, n - 7), lambda eight: F.when(unique(eight), 0).otherwise(covered(eight)))
+    ))
 
 
 def text_statistics(docs: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` and ``COUNTS`` of every text; null texts count as empty.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line,
-    ``n_stops`` words that end in a full stop, comma, colon, semicolon or
-    question mark, and ``n_marks`` exclamation marks.
+    ``n_stops`` full stops, commas, colons, semicolons and question marks, and
+    ``n_marks`` exclamation marks.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    counted = docs.select(*keep, text.alias("_text"), words_of(text).alias("_words"))
-    body = F.col("_text")
-    lines = F.filter(F.split(body, "\n"), lambda x: _without(x, BLANKS) > 0)
-    lowered = F.translate(body, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "")
-    return counted.select(
+    # Everything counted by character is among what is left without a-z.
+    parts = docs.select(*keep, F.length(text).alias("_length"), text.alias("_text"), words_of(text).alias("_words"), F.regexp_replace(text, "[a-z]+", "").alias("_rest"))
+    rest = F.col("_rest")
+    lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(f"[^{_BLANK}]"))
+    counted = parts.select(
         *keep,
         F.size("_words").cast("long").alias("n_words"),
-        _without(body, BLANKS).cast("long").alias("word_chars"),
-        (F.length(body) - _without(body, SYMBOLS)).cast("long").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        (F.col("_length") - _count(rest, _BLANK)).alias("word_chars"),
+        _count(rest, SYMBOLS).alias("n_symbols"),
+        let(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("distinct"))).alias("_lines"),
         repeated_window_words(F.col("_words")).cast("long").alias("n_repeat_words"),
-        let(lines, lambda x: F.size(x)).cast("long").alias("n_lines"),
         F.size(F.array_distinct("_words")).cast("long").alias("n_distinct_words"),
-        (F.length(body) - F.length(lowered)).cast("long").alias("n_capitals"),
-        (F.length(body) - _without(body, "!")).cast("long").alias("n_marks"),
-        (F.length(body) - _without(body, ".,:;?")).cast("long").alias("n_stops"),
+        _count(rest, "A-Z").alias("n_capitals"),
+        _count(rest, "!").alias("n_marks"),
+        _count(rest, ".,:;?").alias("n_stops"),
     )
+    n_lines = F.col("_lines.all").cast("long")
+    return counted.select("*", n_lines.alias("n_lines"), (n_lines - F.col("_lines.distinct")).alias("n_dup_lines")).drop("_lines").select(*keep, *COUNTS)

@@ -25,7 +25,7 @@ INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER, END = "insult", "threat", "targ
 
 #: Words of each class in English, German, French and Spanish.
 WORDS = {
-    INSULT: "idiot moron stupid loser scum pathetic worthless disgusting trottel idiota imbécile connard estúpido",
+    INSULT: "idiot moron stupid loser scum clown trash pathetic worthless disgusting trottel idiota imbécile connard estúpido",
     THREAT: "kill hurt destroy murder strangle töten umbringen vernichten tuer détruire matar destruir",
     TARGET: "you your yourself they them he she dich du ihr tu toi vous tú ustedes",
     NEGATION: "not no never nicht kein nie pas jamais nunca jamás",
@@ -138,9 +138,9 @@ def fit_toxicity(labelled: DataFrame, label: str, sample: int = 10_000, key: str
     """
     rows = saved(labelled.select(key, "text", label).orderBy(F.xxhash64(key), key).limit(sample), "toxicity-sample")
     insults = learned_insults(rows, label)
-    signals = [F.least("worst", F.lit(3.0)), F.log1p("total"), F.log1p("density")]
+    signals = [F.least("worst", F.lit(0.5)), F.log1p("total"), F.log1p("density")]
     seen = clause_features(rows, insults, label).select(label, array_to_vector(F.array(*signals)).alias("features"))
-    weights, intercept = [2.0, 1.0, 1.0], -2.5
+    weights, intercept = [8.0, 0.5, 0.5], -3.0
     if rows.select(label).distinct().count() == 2:
         model = LogisticRegression(labelCol=label, regParam=0.001, standardization=False).fit(seen)
         weights, intercept = [float(w) for w in model.coefficients.toArray()], float(model.intercept)

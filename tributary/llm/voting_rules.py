@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,59 +41,40 @@ def default_rules() -> dict[str, Column]:
     }
     rules = {name: F.when(fault, -1).otherwise(0) for name, fault in faults.items()}
     rules["plain_letters"] = F.when((odd > 0.1) | (capitals > 0.5), -1).when((odd < 0.03) & (capitals < 0.2), 1).otherwise(0)
-    rules["sentences"] = F.when(_share("n_stops") < 0.005, -1).when(_share("n_stops").between(0.03, 0.6), 1).otherwise(0)
+    rules["sentences"] = F.when(_share("n_stops") < 0.005, -1).when(_share("n_stops").between(0.03, 0.6) & (odd < 0.03), 1).otherwise(0)
     return {name: F.when(F.col("n_words") >= 10, vote).otherwise(0) for name, vote in rules.items()}
 
 
-@dataclass(frozen=True)
-class Accuracy:
-    """How often a rule that votes is right about good and about bad documents."""
-
-    good: float = 0.95
-    bad: float = 0.4
-
-    def evidence(self, vote: int) -> float:
-        """What a vote adds to the log-odds of a good document."""
-        if not vote:
-            return 0.0
-        return math.log(self.good / (1 - self.bad)) if vote > 0 else math.log((1 - self.good) / self.bad)
-
-
-def posterior(votes: Sequence[int], accuracies: Sequence[Accuracy], prior: float) -> float:
+def posterior(votes: Sequence[int], accuracies: Sequence[float], prior: float) -> float:
     """Probability that a document with these votes is good."""
-    odds = math.log(prior / (1 - prior)) + sum(a.evidence(v) for v, a in zip(votes, accuracies, strict=True))
+    odds = math.log(prior / (1 - prior))
+    odds += sum(v * math.log(a / (1 - a)) for v, a in zip(votes, accuracies, strict=True))
     return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
 
 
 def vote_accuracies(
-    patterns: Mapping[tuple[int, ...], int], start: Accuracy = Accuracy(), prior: float = 0.9, rounds: int = 200
-) -> tuple[list[Accuracy], float]:
-    """Each rule's accuracy and the share of good documents, by expectation-maximisation.
+    patterns: Mapping[tuple[int, ...], int], start: float = 0.8, prior: float = 0.7, rounds: int = 200
+) -> tuple[list[float], float]:
+    """How often each rule that votes is right, and the share of good documents, by expectation-maximisation.
 
     ``patterns`` counts documents by their votes: at most 3 ** rules entries.
-    A few imagined votes hold each rule near ``start``, and a vote for either
-    class always counts for that class.
+    Accuracies stay above one half, as rules are written to be right more often
+    than not, and a few imagined votes hold each near ``start``.
     """
     accuracies = [start] * len(next(iter(patterns), ()))
     for _ in range(rounds):
-        good = [[10 * start.good, 10.0] for _ in accuracies]
-        bad = [[10 * start.bad, 10.0] for _ in accuracies]
-        found = 9.0
+        right, cast, good = [start * 10] * len(accuracies), [10.0] * len(accuracies), 7.0
         for votes, count in patterns.items():
             p = posterior(votes, accuracies, prior)
-            found += count * p
+            good += count * p
             for j, v in enumerate(votes):
                 if v:
-                    good[j][0] += count * p * (v > 0)
-                    good[j][1] += count * p
-                    bad[j][0] += count * (1 - p) * (v < 0)
-                    bad[j][1] += count * (1 - p)
-        before, accuracies = accuracies, []
-        for g, b in zip(good, bad, strict=True):
-            right = min(0.999, max(0.5, g[0] / g[1]))
-            accuracies.append(Accuracy(right, min(0.999, max(1.001 - right, b[0] / b[1]))))
-        prior = min(0.99, max(0.01, found / (sum(patterns.values()) + 10)))
-        if max((abs(a.good - b.good) + abs(a.bad - b.bad) for a, b in zip(before, accuracies, strict=True)), default=0) < 1e-6:
+                    cast[j] += count
+                    right[j] += count * (p if v > 0 else 1 - p)
+        before = accuracies
+        accuracies = [min(0.999, max(0.51, r / c)) for r, c in zip(right, cast, strict=True)]
+        prior = min(0.99, max(0.01, good / (sum(patterns.values()) + 10)))
+        if max((abs(a - b) for a, b in zip(before, accuracies, strict=True)), default=0) < 1e-6:
             break
     return accuracies, prior
 
@@ -106,8 +86,7 @@ def weigh_votes(stats: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     accuracies, prior = vote_accuracies(counts)
     odds = F.lit(math.log(prior / (1 - prior)))
     for j, a in enumerate(accuracies):
-        vote = F.get("votes", F.lit(j))
-        odds = odds + F.when(vote > 0, a.evidence(1)).when(vote < 0, a.evidence(-1)).otherwise(0.0)
+        odds = odds + F.get("votes", F.lit(j)) * F.lit(math.log(a / (1 - a)))
     return voted.withColumn("quality", 1 / (1 + F.exp(-odds)))
 
 

@@ -9,7 +9,7 @@ components.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -105,7 +105,63 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", star_rounds: int = 3) -> DataFrame:
+def links_between(components: np.ndarray, sets: Sequence[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs of positions that link different components: one for each row outside the largest and component it meets.
+
+    Shared shingles are counted by multiplying 0/1 matrices, some columns at a time.
+    """
+    names, sizes = np.unique(components, return_counts=True)
+    outside = np.flatnonzero(components != names[sizes.argmax()])
+    lengths = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), lengths)
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, column = owner[holders[column] > 1], column[holders[column] > 1]
+    order = np.argsort(column, kind="stable")
+    owner, (_, column) = owner[order], np.unique(column[order], return_inverse=True)
+    columns = int(column.max(initial=-1)) + 1
+    shared, step = np.zeros((len(outside), len(sets)), np.float32), max(1, min(columns, 8_000_000 // len(sets)))
+    for first in range(0, columns, step):
+        low, high = np.searchsorted(column, (first, first + step))
+        held = np.zeros((len(sets), step), np.float32)
+        held[owner[low:high], column[low:high] - first] = 1
+        shared += held[outside] @ held.T
+    linked = 100 * shared >= percent * (lengths[outside, None] + lengths - shared)
+    linked &= components[outside, None] != components
+    found = []
+    for i, row in zip(outside, linked, strict=True):
+        others = np.flatnonzero(row)
+        found += [(int(i), int(j)) for j in others[np.unique(components[others], return_index=True)[1]]]
+    return found
+
+
+def remaining_links(placed: DataFrame, sets: DataFrame, percent: int, block_rows: int = 4096) -> DataFrame:
+    """Links ``a, b`` between documents of one bucket and different components, by comparing all such pairs.
+
+    ``placed`` is ``bucket, doc, component``. The largest component of a bucket
+    is dealt over blocks of about ``block_rows`` documents, and the documents
+    outside it meet every block.
+    """
+    parts = placed.groupBy("bucket", "component").count()
+    main = parts.groupBy("bucket").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("_most"), F.count("*").alias("_parts")
+    ).where("_parts > 1").select("bucket", "main", F.ceil(F.col("_most") / block_rows).cast("int").alias("blocks"))
+    own = F.array(F.pmod(F.hash("doc"), F.col("blocks")))
+    dealt = placed.join(main, "bucket").select(
+        "bucket", "doc", "component",
+        F.explode(F.when(F.col("component") == F.col("main"), own).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("block"),
+    )
+
+    def compare(rows: pa.Table) -> pa.Table:
+        docs, shingles = rows["doc"].to_numpy(), rows["shingles"].combine_chunks()
+        values, ends = shingles.flatten().to_numpy(), np.cumsum([len(x) for x in shingles])
+        found = links_between(rows["component"].to_numpy(), np.split(values, ends[:-1]), percent)
+        return pa.table({c: pa.array([docs[f[i]] for f in found], pa.int64()) for i, c in enumerate("ab")})
+
+    held = dealt.join(sets, "doc").select("bucket", "block", "doc", "component", "shingles")
+    return held.groupBy("bucket", "block").applyInArrow(compare, "a long, b long")
+
+
+def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id") -> DataFrame:
     """``<key>, n_shingles, component_id, kept`` for every document; ids are integers.
 
     Documents are linked if their sets of ``width``-word shingles share at
@@ -113,39 +169,33 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ke
     smallest id that links reach, and that document is kept. Documents without
     words are linked with nothing. Repeated rows of an id count as one document.
 
-    Documents with equal sets are one candidate. In a bucket, every candidate
-    is first compared with one leader. Where that leaves a bucket with several
-    components, other leaders follow, and last all pairs from different
-    components: a pair goes untested only if its documents are joined already.
+    Documents with equal sets are one candidate. In every bucket, the candidate
+    that meets the most others leads, and the rest are compared with it. Where
+    that leaves a bucket with several components, all pairs between them
+    follow: a pair goes untested only if its documents are joined already.
     """
     signed = saved(signatures(docs, width, key), "signatures")
     sets_of = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"))
     filed = sets_of.where("doc is not null").select("doc", F.explode("bands").alias("bucket"))
-    shared = filed.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = filed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     filed = saved(filed.join(shared, "bucket"), "buckets")
-    texts = docs.select(F.col(key).cast("long").alias("doc"), "text").join(filed.select("doc").distinct(), "doc")
+    met = filed.groupBy("doc").agg(F.sum("size").alias("met"))
+    texts = docs.select(F.col(key).cast("long").alias("doc"), "text").join(met.select("doc"), "doc")
     sets = saved(shingle_sets(texts, width).dropDuplicates(["doc"]), "shingle-sets")
 
-    names = filed.select(F.col("doc").alias("node"), F.col("doc").alias("component")).distinct()
-    links = None
-    for turn in range(star_rounds + 1):
-        placed = filed.join(names, F.col("doc") == F.col("node")).select("bucket", "doc", "component")
-        leader = F.min_by(F.struct("doc", "component"), F.xxhash64("doc", F.lit(turn))).alias("first")
-        open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("_least"), F.max("component").alias("_most"), leader)
-        open_buckets = open_buckets.where("_least < _most")
-        if turn < star_rounds:
-            met = placed.join(open_buckets.select("bucket", "first"), "bucket").where("component != first.component")
-            pairs = met.select(F.least("doc", "first.doc").alias("a"), F.greatest("doc", "first.doc").alias("b"))
-        else:
-            left = placed.join(open_buckets.select("bucket"), "bucket")
-            right = left.select("bucket", F.col("doc").alias("b"), F.col("component").alias("_other"))
-            pairs = left.join(right, "bucket").where("component < _other").select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b"))
-        found = saved(confirmed(pairs.distinct(), sets, percent), "links")
-        links = found if links is None else links.union(found)
-        joined = connected_components(links)
-        names = filed.select(F.col("doc").alias("_doc")).distinct().join(joined, F.col("_doc") == F.col("node"), "left").select(
-            F.col("_doc").alias("node"), F.coalesce("component", "_doc").alias("component")
+    leaders = filed.join(met, "doc").groupBy("bucket").agg(F.max_by("doc", F.struct("met", "doc")).alias("leader"))
+    pairs = filed.join(leaders, "bucket").where("doc <> leader")
+    pairs = pairs.select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
+    links = saved(confirmed(pairs, sets, percent), "links")
+
+    def named(found: DataFrame) -> DataFrame:
+        joined = connected_components(found)
+        return met.select("doc").join(joined, F.col("doc") == F.col("node"), "left").select(
+            F.col("doc").alias("node"), F.coalesce("component", "doc").alias("component")
         )
+
+    placed = filed.join(named(links), F.col("doc") == F.col("node")).select("bucket", "doc", "component")
+    names = named(links.union(saved(remaining_links(placed, sets, percent), "links")))
     group = sets_of.select("set_id", "doc").join(names, F.col("doc") == F.col("node"), "left")
     group = group.select(F.col("set_id").alias("_set"), F.coalesce("component", "doc").alias("component_id"))
     return signed.join(group, F.col("set_id") == F.col("_set"), "left").select(

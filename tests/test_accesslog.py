@@ -132,3 +132,16 @@ def test_bytes_percentiles_rank_error(spark, data_dir):
             lo = sum(1 for x in data if x < v) / n
             hi = sum(1 for x in data if x <= v) / n
             assert hi >= q - 0.01 and lo <= q + 0.01
+
+
+def test_top_urls_where_none_stands_out(spark):
+    urls = spark.range(20_000).selectExpr("concat('/', id) AS url").repartition(4)
+    assert [r.hits for r in A.top_urls_bounded(urls, capacity=256).collect()] == [1.0] * 20
+
+
+def test_a_byte_count_beyond_any_integer_is_a_line_that_does_not_parse(spark):
+    from tributary.functions.accesslog import parse_log_lines
+
+    line = 'h - - [01/Mar/2026:00:00:00 +0000] "GET / HTTP/1.1" 200 '
+    lines = spark.createDataFrame([(line + "9" * 23,), (line + "12",), (line + "-",)], "line string")
+    assert [r.rec and (r.rec.bytes, r.rec.status) for r in parse_log_lines(lines).collect()] == [None, (12, 200), (None, 200)]

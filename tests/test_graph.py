@@ -9,7 +9,8 @@ from tests.conftest import rows_of
 from tributary.plans import graph as G
 
 EDGE_SCHEMA = "src long, dst long"
-SMALL = [(1, 2), (1, 3), (1, 4), (1, 5), (2, 3), (2, 5), (3, 4), (3, 7), (3, 8), (5, 6), (7, 8)]
+# Vertices 4 and 5 tie in degree, and the triangle (10, 4, 6) is named from its largest id.
+SMALL = [(2, 8), (2, 9), (3, 7), (3, 8), (4, 5), (4, 6), (4, 10), (5, 6), (5, 7), (6, 9), (6, 10), (8, 9)]
 
 
 def brute_triangles(edges):
@@ -30,10 +31,10 @@ def brute_triangles(edges):
 
 def test_worked_example(spark, tables):
     base = tables(graph_edges=(SMALL, EDGE_SCHEMA))
-    assert set(rows_of(G.triangles(spark, base))) == {(2, 1, 3), (2, 1, 5), (4, 1, 3), (7, 3, 8)}
-    assert rows_of(G.vertex_degrees(spark, base)) == [(1, 4), (2, 3), (3, 5), (4, 2), (5, 3), (6, 1), (7, 2), (8, 2)]
-    assert set(rows_of(G.graph_triads(spark, base))) == {(2, 1, 3), (2, 1, 5), (2, 3, 5), (4, 1, 3), (7, 3, 8)}
-    noisy = tables(graph_edges=(SMALL + [(2, 1), (1, 1), (8, 7), (7, 8)], EDGE_SCHEMA))
+    assert set(rows_of(G.triangles(spark, base))) == {(2, 8, 9), (4, 5, 6), (10, 4, 6)}
+    assert rows_of(G.vertex_degrees(spark, base)) == [(2, 2), (3, 2), (4, 3), (5, 3), (6, 4), (7, 2), (8, 3), (9, 3), (10, 2)]
+    assert set(rows_of(G.graph_triads(spark, base))) == {(2, 8, 9), (3, 7, 8), (4, 5, 6), (10, 4, 6)}
+    noisy = tables(graph_edges=(SMALL + [(9, 2), (3, 3), (8, 9), (6, 4)], EDGE_SCHEMA))
     assert rows_of(G.triangles(spark, noisy)) == rows_of(G.triangles(spark, base))
     assert rows_of(G.canonical_edges(spark, noisy)) == sorted(SMALL)
 

@@ -108,3 +108,27 @@ def test_udfs(spark):
         df, lambda: "t", lambda b, state, part: pd.DataFrame({"x": b["x"], "tag": [state[1]] * len(b)}), "x double, tag string", side="s"
     )
     assert rows_of(tagged, "tag") == [("s",), ("s",)]
+
+
+def test_delta_and_next_work_set_may_differ(spark):
+    # Every number reached is recorded, but only even ones lead on.
+    start = spark.createDataFrame([(0, 0)], "n int, round int")
+
+    def step(work, reached, round_no):
+        found = work.selectExpr("explode(array(n + 1, n + 2)) AS n", f"{round_no} AS round")
+        return found, found.where("n % 2 = 0 AND n < 6")
+
+    assert rows_of(iterate_delta(start, start, ["n"], step)) == [(0, 0), (1, 1), (2, 1), (3, 2), (4, 2), (5, 3), (6, 3)]
+
+
+def test_small_tables_are_broadcast_and_large_or_multiplied_ones_are_not(spark, data_dir):
+    from tributary.operators.joins import broadcast_if_small
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    hinted = lambda df: "broadcast" in broadcast_if_small(df)._jdf.queryExecution().logical().toString().lower()
+    nation = spark.read.parquet(f"{data_dir}/sf0.1/nation.parquet")
+    assert hinted(nation)
+    assert not hinted(spark.read.parquet(f"{data_dir}/sf0.1/line_records.parquet"))
+    assert not hinted(nation.selectExpr("explode(sequence(1, 1000000))"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -39,6 +39,10 @@ def test_masked_read(spark, tmp_path):
     (tmp_path / "short" / "part.txt").write_text("1|x\n")
     with pytest.raises(Exception, match="malformed line"):
         read_csv_masked(spark, str(tmp_path / "short"), "1010", "k long, status string").collect()
+    (tmp_path / "one_short").mkdir()
+    (tmp_path / "one_short" / "part.txt").write_text("1|x|F|\n")
+    with pytest.raises(Exception, match="malformed line"):
+        read_csv_masked(spark, str(tmp_path / "one_short"), "1010", "k long, status string").collect()
 
 
 def test_custom_delimiters(spark, tmp_path):

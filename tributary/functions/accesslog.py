@@ -65,8 +65,10 @@ def _unquote(quoted: Column) -> Column:
 
 def _fields(g: Column) -> Column:
     """Typed struct from the array of eleven group texts."""
-    stamp = F.try_to_timestamp(g[3], F.lit(STAMP_FORMAT))
     user, size = g[2], g[8]
+    count = size.try_cast("bigint")
+    # A line whose byte count fits no integer does not parse, so it gets no time either.
+    stamp = F.when((size == "-") | count.isNotNull(), F.try_to_timestamp(g[3], F.lit(STAMP_FORMAT)))
     return F.struct(
         g[0].alias("host"),
         F.when(user == "-", F.lit(None).cast("string")).otherwise(user).alias("user"),
@@ -75,7 +77,7 @@ def _fields(g: Column) -> Column:
         g[5].alias("url"),
         g[6].alias("protocol"),
         g[7].cast("int").alias("status"),
-        F.when(size == "-", F.lit(None).cast("bigint")).otherwise(size.cast("bigint")).alias("bytes"),
+        count.alias("bytes"),
         _unquote(g[9]).alias("referrer"),
         _unquote(g[10]).alias("agent"),
     )

@@ -132,7 +132,7 @@ def global_reduce(df: DataFrame, fn: Callable[[dict, dict], dict], schema: T.Str
             yield pd.DataFrame([acc], columns=columns)
 
     partial = df.mapInPandas(per_partition, schema)
-    return partial.coalesce(1).mapInPandas(per_partition, schema)
+    return partial.repartition(1).mapInPandas(per_partition, schema)
 
 
 def reduce_group(
@@ -144,8 +144,8 @@ def reduce_group(
 ) -> DataFrame:
     """Run ``fn`` over each whole group (a pandas frame), emitting any rows.
 
-    With ``combine`` (the reducer is combinable), each partition first
-    reduces its own part of every group with ``combine``, so only partial
+    With ``combine`` (the reducer is combinable), each Arrow batch is
+    first reduced with ``combine``, group by group, so only partial
     results are shuffled. A ``fn`` typed as
     ``(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]``
     receives each group as a stream of Arrow batches and never holds it
@@ -156,9 +156,7 @@ def reduce_group(
         key_list = list(keys)
 
         def pre(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            frames = list(batches)
-            if frames:
-                pdf = pd.concat(frames, ignore_index=True)
+            for pdf in batches:
                 parts = [combine(g) for _, g in pdf.groupby(key_list, sort=False, dropna=False)]
                 if parts:
                     yield pd.concat(parts, ignore_index=True)
@@ -180,9 +178,9 @@ def reduce_group_all(
     if combine is not None:
 
         def pre(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            frames = list(batches)
-            if frames:
-                yield combine(pd.concat(frames, ignore_index=True))
+            for pdf in batches:
+                if len(pdf):
+                    yield combine(pdf)
 
         source = df.mapInPandas(pre, df.schema)
 
@@ -191,4 +189,4 @@ def reduce_group_all(
         if frames:
             yield fn(pd.concat(frames, ignore_index=True))
 
-    return source.coalesce(1).mapInPandas(final, schema)
+    return source.repartition(1).mapInPandas(final, schema)

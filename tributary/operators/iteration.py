@@ -1,8 +1,7 @@
 """Delta iteration: grow a keyed solution set until the work set is empty.
 
 Each round the step function turns the current work set (and solution set)
-into the next work set; the rows of the next work set are upserted into the
-solution set by key. Lineage is cut every round with a reliable checkpoint in
+into rows that are upserted into the solution set by key, and the next work set. Lineage is cut every round with a reliable checkpoint in
 the session's checkpoint folder, so a lost executor recomputes at most one
 round. Only the emptiness test reaches the driver.
 """
@@ -20,20 +19,28 @@ def iterate_delta(
     solution: DataFrame,
     workset: DataFrame,
     keys: Sequence[str],
-    step: Callable[[DataFrame, DataFrame, int], DataFrame],
-    max_rounds: int,
+    step: Callable[[DataFrame, DataFrame, int], DataFrame | tuple[DataFrame, DataFrame]],
+    max_rounds: int | None = None,
 ) -> DataFrame:
-    """Run ``step(workset, solution, round)`` until it returns no rows or
-    ``max_rounds`` rounds have run; return the final solution set."""
+    """Run ``step(workset, solution, round)`` until the work set is empty and
+    return the final solution set.
+
+    The step returns the delta to upsert, which is also the next work set, or
+    a pair of delta and next work set. ``max_rounds`` stops earlier, for
+    computations that are defined by a number of rounds.
+    """
     checkpoint_root(solution.sparkSession)
     key_list = list(keys)
     current = solution.checkpoint(eager=True)
     work = workset.checkpoint(eager=True)
-    for round_no in range(1, max_rounds + 1):
-        if work.isEmpty():
-            break
-        delta = step(work, current, round_no).checkpoint(eager=True)
+    round_no = 0
+    while not work.isEmpty() and (max_rounds is None or round_no < max_rounds):
+        round_no += 1
+        result = step(work, current, round_no)
+        delta, following = result if isinstance(result, tuple) else (result, None)
+        delta = delta.checkpoint(eager=True)
+        following = delta if following is None else following.checkpoint(eager=True)
         current = current.join(delta.select(*key_list), key_list, "left_anti").unionByName(delta)
         current = current.checkpoint(eager=True)
-        work = delta
+        work = following
     return current

@@ -8,6 +8,8 @@ leaves the choice to adaptive execution.
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Callable, Sequence
 
 import pandas as pd
@@ -80,11 +82,16 @@ def join_project(
 
 
 def measured_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a plan, in bytes."""
-    try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
-    except Exception:
+    """Catalyst's size estimate of a plan, in bytes.
+
+    The estimate is an upper bound for scans, filters, projections and
+    aggregates. Plans that can multiply rows (joins, generators) count as too
+    large to measure.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    if re.search(r"\b(Join|Generate|Expand)\b", plan.toString()):
         return 1 << 62
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def broadcast_threshold(df: DataFrame) -> int:

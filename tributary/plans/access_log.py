@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.accesslog import LOG_LINE_PATTERN, parse_log_lines, request_url, utc_day
 from tributary.operators.ordering import group_first, group_top_k, ranked_top, zip_with_index
+from tributary.session import checkpoint_root
 from tributary.sources.tables import read_table
 
 RECORD_COLUMNS = [
@@ -381,18 +382,21 @@ def _heavy_hitter_summary(capacity: int):
     grows past that, the (capacity+1)-th largest count is subtracted from all
     counters and non-positive ones are dropped. Any url holding more than
     1/(capacity+1) of a partition's rows survives in that partition's summary.
+    A last row without url holds the total subtracted.
     """
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
+        summary, lost = pd.Series(dtype="int64"), 0
         for batch in batches:
             counts = batch["url"].value_counts()
             summary = summary.add(counts, fill_value=0)
             if len(summary) > capacity:
                 cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
+                summary, lost = summary[summary > cut] - cut, lost + int(cut)
         if len(summary):
             yield pd.DataFrame({"url": summary.index.astype(str), "estimate": summary.values.astype("int64")})
+        if lost:
+            yield pd.DataFrame({"url": [None], "estimate": [lost]})
 
     return summarize
 
@@ -400,21 +404,28 @@ def _heavy_hitter_summary(capacity: int):
 def top_urls_bounded(urls: DataFrame, k: int = 20, capacity: int = 4096) -> DataFrame:
     """The ``k`` most frequent urls from bounded-memory summaries.
 
-    Phase 1 builds a Misra-Gries summary per partition and merges them by
-    url; the ``capacity`` best candidates form a list of proven size. Phase 2
-    counts only those candidates exactly, against a broadcast of the list.
+    Phase 1 builds a Misra-Gries summary per partition and merges them by url;
+    phase 2 counts the best ``capacity`` candidates exactly. No other url can
+    have more hits than the summaries subtracted plus the best estimate left
+    out. If the k-th candidate does not exceed that, as when no url stands out,
+    the summaries are repeated with eight times the counters.
     """
-    summaries = urls.mapInPandas(_heavy_hitter_summary(capacity), "url string, estimate long")
-    candidates = (
-        summaries.groupBy("url").agg(F.sum("estimate").alias("estimate"))
-        .orderBy(F.desc("estimate"), F.asc("url"))
-        .limit(capacity)
-        .select("url")
-    )
-    exact = urls.join(F.broadcast(candidates), "url", "left_semi").groupBy("url").agg(
-        F.count(F.lit(1)).cast("double").alias("hits")
-    )
-    return exact.orderBy(F.desc("hits"), F.asc("url")).limit(k)
+    checkpoint_root(urls.sparkSession)
+    while True:
+        summaries = urls.mapInPandas(_heavy_hitter_summary(capacity), "url string, estimate long").checkpoint()
+        merged = summaries.where("url is not null").groupBy("url").agg(F.sum("estimate").alias("estimate"))
+        ranked = merged.orderBy(F.desc("estimate"), F.asc("url"))
+        left_out = ranked.offset(capacity).limit(1).collect()
+        unseen = summaries.where("url is null").agg(F.coalesce(F.sum("estimate"), F.lit(0))).first()[0]
+        unseen += left_out[0]["estimate"] if left_out else 0
+        exact = urls.join(ranked.limit(capacity).select("url"), "url", "left_semi").groupBy("url").agg(
+            F.count(F.lit(1)).cast("double").alias("hits")
+        )
+        top = exact.orderBy(F.desc("hits"), F.asc("url")).limit(k).checkpoint()
+        found = [r["hits"] for r in top.select("hits").collect()]
+        if not unseen or (len(found) == k and min(found) > unseen):
+            return top.orderBy(F.desc("hits"), F.asc("url"))
+        capacity *= 8
 
 
 def approx_top_urls(spark: SparkSession, base: str, k: int = 20) -> DataFrame:

@@ -28,7 +28,7 @@ from tributary.operators import partitioning as P
 from tributary.operators import transforms as X
 from tributary.operators import udfs as U
 from tributary.operators.iteration import iterate_delta
-from tributary.session import work_path
+from tributary.session import checkpoint_root, work_path
 from tributary.sinks.text import WriteMode, multi_sink, print_rows, write_csv, write_formatted_text, write_text
 from tributary.sources.tables import read_table
 from tributary.sources.text import from_elements, generate_sequence, read_text
@@ -753,11 +753,13 @@ def lines_above_flag_average(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def hop_distances(spark: SparkSession, base: str, max_rounds: int = 50) -> DataFrame:
+def hop_distances(spark: SparkSession, base: str) -> DataFrame:
     """``iterate_delta``: breadth-first hop distance from the smallest vertex id
     over the undirected edges; each round's frontier is upserted by vertex."""
     edges = read_table(spark, base, "graph_edges").where(F.col("src") != F.col("dst"))
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    checkpoint_root(spark)
+    both = both.checkpoint()
     start = both.agg(F.min("src").alias("vertex")).where(F.col("vertex").isNotNull())
     solution = start.select("vertex", F.lit(0).alias("hops"))
 
@@ -765,7 +767,7 @@ def hop_distances(spark: SparkSession, base: str, max_rounds: int = 50) -> DataF
         nxt = frontier.join(both, frontier["vertex"] == both["src"]).select(F.col("dst").alias("vertex")).distinct()
         return nxt.join(reached.select("vertex"), "vertex", "left_anti").select("vertex", F.lit(round_no).alias("hops"))
 
-    return iterate_delta(solution, solution, ["vertex"], step, max_rounds)
+    return iterate_delta(solution, solution, ["vertex"], step)
 
 
 # ---------------------------------------------------------------------------

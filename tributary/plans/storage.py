@@ -67,6 +67,7 @@ def write_by_ship_year(lines: DataFrame, folder: str) -> None:
         lines.withColumn("ship_year", year)
         .sortWithinPartitions("ship_year")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("ship_year")
         .parquet(folder)
     )

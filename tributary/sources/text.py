@@ -102,12 +102,14 @@ def read_csv_masked(
     schema: T.StructType | str,
     field_delimiter: str = "|",
     line_delimiter: str | None = None,
+    trailing_delimiter: bool = True,
 ) -> DataFrame:
     """Read only the fields whose mask character is ``1``.
 
     ``schema`` names and types the selected fields, in file order. A line
     with fewer fields than the mask is long fails the job; an empty selected
-    field reads as null. Unselected fields are never converted.
+    field reads as null. Unselected fields are never converted. By default
+    every field, the last one included, is followed by the delimiter.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
@@ -117,7 +119,7 @@ def read_csv_masked(
     if len(positions) != len(schema.fields):
         raise ValueError(f"mask {mask!r} selects {len(positions)} fields, schema has {len(schema.fields)}")
     lines = read_text(spark, path, line_delimiter)
-    parts = _split_checked(F.col("value"), field_delimiter, len(mask), False, exact=False)
+    parts = _split_checked(F.col("value"), field_delimiter, len(mask), trailing_delimiter, exact=False)
     split = lines.select(parts.alias("_fields"))
     return split.select(
         *[

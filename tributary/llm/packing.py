@@ -8,8 +8,10 @@ pieces of equal length.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator, Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,23 @@ from tributary.llm.common import running_start, saved
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
+def _stem(word: str) -> tuple[str, str]:
+    """The part of a word that needs encoding of its own, and a full stop or comma that the tokenizer splits off anyway."""
+    body, mark = (word[:-1], word[-1]) if word[-1:] in (".", ",") else (word, "")
+    if not body.lower().isalpha():  # a letter such as İ becomes one with a mark that joins the punctuation
+        return word, ""
+    return body.lower() if body.isascii() else body, mark
+
+
+@cache
 def token_encoder(path: str, cache_words: int = 1_000_000):
     """A function from text to its token ids as little-endian unsigned 32-bit integers.
 
     The tokenizer drops white space and never joins across it, so ids are kept
-    per run of characters between blanks and each run is encoded once.
+    per run of characters between blanks and each run is encoded once. A Python
+    process keeps its encoder, so later tasks know the words of earlier ones.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks run side by side already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
@@ -34,13 +47,15 @@ def token_encoder(path: str, cache_words: int = 1_000_000):
 
     def encode(text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in known})
+        new = {w: _stem(w) for w in set(words).difference(known)}
         if new:
             if len(known) > cache_words:
                 known.clear()
-                new = list(set(words))
-            for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-                known[word] = np.asarray(found.ids, "<u4").tobytes()
+                new = {w: _stem(w) for w in set(words)}
+            parts = [p for p in {p for pair in new.values() for p in pair} if p not in known]
+            for part, found in zip(parts, tokenizer.encode_batch(parts, add_special_tokens=False), strict=True):
+                known[part] = np.asarray(found.ids, "<u4").tobytes()
+            known.update({w: known[body] + known[mark] for w, (body, mark) in new.items()})
         return b"".join([known[w] for w in words])
 
     return encode

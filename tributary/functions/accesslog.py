@@ -63,23 +63,24 @@ def _unquote(quoted: Column) -> Column:
     )
 
 
-def _fields(g: Column) -> Column:
-    """Typed struct from the array of eleven group texts."""
-    user, size = g[2], g[8]
+def _fields(groups: Column) -> Column:
+    """Typed struct from the array of eleven group texts; all null without them."""
+    g = lambda i: F.get(groups, F.lit(i))
+    user, size = g(2), g(8)
     count = size.try_cast("bigint")
     # A line whose byte count fits no integer does not parse, so it gets no time either.
-    stamp = F.when((size == "-") | count.isNotNull(), F.try_to_timestamp(g[3], F.lit(STAMP_FORMAT)))
+    stamp = F.when((size == "-") | count.isNotNull(), F.try_to_timestamp(g(3), F.lit(STAMP_FORMAT)))
     return F.struct(
-        g[0].alias("host"),
+        g(0).alias("host"),
         F.when(user == "-", F.lit(None).cast("string")).otherwise(user).alias("user"),
         stamp.alias("event_ts"),
-        g[4].alias("method"),
-        g[5].alias("url"),
-        g[6].alias("protocol"),
-        g[7].cast("int").alias("status"),
+        g(4).alias("method"),
+        g(5).alias("url"),
+        g(6).alias("protocol"),
+        g(7).cast("int").alias("status"),
         count.alias("bytes"),
-        _unquote(g[9]).alias("referrer"),
-        _unquote(g[10]).alias("agent"),
+        _unquote(g(9)).alias("referrer"),
+        _unquote(g(10)).alias("agent"),
     )
 
 

@@ -4,6 +4,7 @@ import collections
 import itertools
 
 import duckdb
+import numpy as np
 
 from tests.conftest import rows_of
 from tributary.plans import graph as G
@@ -57,12 +58,16 @@ def test_matches_brute_force(spark, data_dir):
     assert approx == float(len(want))
 
 
-def test_sampled_triangle_count_is_close(spark, data_dir):
-    base = f"{data_dir}/sf0.1"
-    exact = G.triangles(spark, base).count()
-    m = G.canonical_edges(spark, base).count()
-    estimate = G.approx_triangle_count(spark, base, edge_budget=int(0.8 * m)).first().triangles
-    assert abs(estimate - exact) <= 0.1 * exact
+def test_sampled_triangle_count_is_close(spark, tmp_path):
+    # Made-up graph: 600 vertices, each pair joined with probability 0.15.
+    random = np.random.default_rng(4)
+    edges = [(a, b) for a in range(600) for b in np.flatnonzero(random.random(a) < 0.15).tolist()]
+    spark.createDataFrame(edges, EDGE_SCHEMA).write.parquet(f"{tmp_path}/graph_edges.parquet")
+    exact = G.triangles(spark, str(tmp_path)).count()
+    assert exact > 50_000
+    for seed in (1, 2, 3):
+        estimate = G.approx_triangle_count(spark, str(tmp_path), closed_wedges=2000, seed=seed).first().triangles
+        assert estimate != exact and abs(estimate - exact) <= 0.1 * exact
 
 
 def test_no_triangles_gives_zero(spark, tables):

@@ -4,6 +4,7 @@ import collections
 import itertools
 
 import duckdb
+import numpy as np
 import pytest
 
 from tests.conftest import rows_of
@@ -129,6 +130,26 @@ def test_approximate_itemsets_within_error(spark, data_dir):
         assert abs(est - exact[s] / n) <= 0.005
 
 
+def test_sampled_itemsets_within_error(spark, tmp_path):
+    # Made-up baskets: item i is in a share of 1 in i + 1, and basket 0 repeats item 90 without end.
+    random = np.random.default_rng(8)
+    rows = [(b, i) for i in range(1, 12) for b in np.flatnonzero(random.random(40_000) < 1 / (i + 1)).tolist()] + [(0, 90)] * 3000
+    spark.createDataFrame(rows, BASKET_SCHEMA).write.parquet(f"{tmp_path}/basket_lines.parquet")
+    exact, n = {(90,): 3000}, len({b for b, _ in rows})
+    held = collections.defaultdict(set)
+    for b, i in rows:
+        held[b].add(i)
+    for items in held.values():
+        for size in (1, 2, 3):
+            for s in itertools.combinations(sorted(items), size):
+                if s != (90,):
+                    exact[s] = exact.get(s, 0) + 1
+    got = {tuple(r["items"]): r["support"] for r in M.approx_frequent_itemsets(spark, str(tmp_path), sample_baskets=25_000).collect()}
+    assert {s for s, f in exact.items() if f / n >= 0.055} <= set(got)
+    assert all(exact[s] / n >= 0.045 and abs(est - exact[s] / n) <= 0.005 for s, est in got.items())
+    assert any(est != exact[s] / n for s, est in got.items())
+
+
 def test_hot_basket_matches_brute_force(spark):
     # One basket holds a third of the rows, mostly repeats of six items.
     hot = [(0, i % 6 + 1) for i in range(600)]

@@ -81,3 +81,14 @@ def test_triangle_and_word_jobs(spark, tmp_path):
     text = _write(tmp_path, "text", "Hello, hello world\n\nWORLD\n")
     corpus.word_count_job(spark, text, str(tmp_path / "wc"))
     assert sorted(_lines(spark, str(tmp_path / "wc"))) == ["1,hello", "1,hello,", "2,world"]
+
+
+def test_report_jobs_replace_earlier_output(spark, data_dir, tmp_path):
+    base = f"{data_dir}/sf0.001"
+    for job, report in ((orders.shipping_priority_job, orders.shipping_priority), (orders.returned_items_job, orders.returned_items)):
+        out = str(tmp_path / job.__name__)
+        job(spark, base, out)
+        job(spark, base, out)
+        lines = _lines(spark, out)
+        assert len(lines) == report(spark, base).count() > 0
+        assert {int(x.split("|")[0]) for x in lines} == {r[0] for r in report(spark, base).collect()}

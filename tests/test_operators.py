@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.conftest import rows_of
@@ -132,3 +133,14 @@ def test_small_tables_are_broadcast_and_large_or_multiplied_ones_are_not(spark,
     assert not hinted(spark.read.parquet(f"{data_dir}/sf0.1/line_records.parquet"))
     assert not hinted(nation.selectExpr("explode(sequence(1, 1000000))"))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_aggregate_in_parts_merges_states_of_several_tasks(spark):
+    rows = [("a", i) for i in range(500)] + [("b", 7), (None, 1), (None, 5)]
+    frame = spark.createDataFrame(rows, "k string, x long").repartition(5)
+    totals = U.aggregate_in_parts(
+        frame, ["k"], lambda g: {"n": len(g), "task": TaskContext.get().partitionId(), "tasks": 1},
+        lambda s: {"n": s["n"].sum(), "task": s["task"].iloc[0], "tasks": s["task"].nunique()}, "k string, n long, task long, tasks long",
+    ).collect()
+    assert {r.k: r.n for r in totals} == {"a": 500, "b": 1, None: 2}
+    assert next(r.tasks for r in totals if r.k == "a") == 5

@@ -91,7 +91,10 @@ def measured_bytes(df: DataFrame) -> int:
     plan = df._jdf.queryExecution().optimizedPlan()
     if re.search(r"\b(Join|Generate|Expand)\b", plan.toString()):
         return 1 << 62
-    return int(str(plan.stats().sizeInBytes()))
+    try:
+        return int(str(plan.stats().sizeInBytes()))
+    except ValueError:  # joins multiply estimates, up to more digits than Python reads as a number
+        return 2**62
 
 
 def broadcast_threshold(df: DataFrame) -> int:

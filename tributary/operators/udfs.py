@@ -5,13 +5,14 @@ through pickled tuples.
 * ``scalar``: one value per row (``pandas_udf`` over Series).
 * ``table``: any number of rows per input row (a Python UDTF).
 * ``aggregate``: one value per group (grouped-aggregate ``pandas_udf``).
+* ``aggregate_in_parts``: the same from partial results that are merged, for groups of any size.
 * ``co_group``: see ``tributary.operators.joins.co_group_apply``.
 * ``with_context``: per-task setup, side data and the partition number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import TaskContext
@@ -52,6 +53,41 @@ def aggregate(fn: Callable[..., object], return_type: T.DataType | str) -> Calla
         return F.pandas_udf(fn, return_type, PandasUDFType.GROUPED_AGG)
 
 
+def aggregate_in_parts(
+    df: DataFrame,
+    keys: Sequence[str],
+    partial: Callable[[pd.DataFrame], dict],
+    merge: Callable[[pd.DataFrame], dict],
+    schema: T.StructType | str,
+    held_groups: int = 100_000,
+) -> DataFrame:
+    """One row per group: the keys and the state that ``partial`` and ``merge`` return.
+
+    ``partial`` sees a group's rows of one Arrow batch, ``merge`` some of its
+    states. Tasks merge as they read and pass on what they hold beyond
+    ``held_groups`` groups, so a hot group is shuffled as a few states per task.
+    """
+    names = list(keys)
+
+    def by_group(rows: pd.DataFrame, fn: Callable[[pd.DataFrame], dict]) -> pd.DataFrame:
+        found = [dict(zip(names, key, strict=True)) | fn(g) for key, g in rows.groupby(names, sort=False, dropna=False)]
+        return pd.DataFrame(found).astype(dict.fromkeys(names, object))  # as Spark hands keys over
+
+    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.DataFrame()
+        for batch in batches:
+            if len(batch):
+                new = by_group(batch, partial)
+                held = by_group(pd.concat([held, new], ignore_index=True), merge) if len(held) else new
+            if len(held) > held_groups:
+                yield held
+                held = pd.DataFrame()
+        if len(held):
+            yield held
+
+    return df.mapInPandas(fold, schema).groupBy(*names).applyInPandas(lambda states: by_group(states, merge), schema)
+
+
 def with_context(
     df: DataFrame,
     setup: Callable[[], object],

@@ -40,8 +40,12 @@ RECORD_COLUMNS = [
 
 
 def request_urls(log: DataFrame, line_col: str = "line") -> DataFrame:
-    """``url`` of every line holding a quoted request; other lines give nothing."""
-    return log.select(request_url(F.col(line_col)).alias("url")).where(F.col("url") != "")
+    """``url`` of every line holding a quoted request; other lines give nothing.
+
+    The one-element ``explode`` keeps the filter above the projection, so the
+    pattern runs once per line.
+    """
+    return log.select(F.explode(F.array(request_url(F.col(line_col)))).alias("url")).where(F.col("url") != "")
 
 
 def count_urls(log: DataFrame, line_col: str = "line") -> DataFrame:

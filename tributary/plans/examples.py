@@ -918,14 +918,19 @@ SELECT o_orderkey, CAST(generate_subscripts(string_split(o_comment, ' '), 1) - 1
 """
 
 
-def _spread(prices: pd.Series) -> float:
-    return float(prices.max() - prices.min())
+def _price_range(lines: pd.DataFrame) -> dict:
+    return {"low": lines["l_extendedprice"].min(), "high": lines["l_extendedprice"].max()}
+
+
+def _joint_range(ranges: pd.DataFrame) -> dict:
+    return {"low": ranges["low"].min(), "high": ranges["high"].max()}
 
 
 def price_spread_per_mode(spark: SparkSession, base: str) -> DataFrame:
-    """``udf_aggregate``: price spread (max - min) per ship mode from a grouped Python aggregate."""
-    spread = U.aggregate(_spread, T.DoubleType())
-    return _lines(spark, base).groupBy("l_shipmode").agg(spread("l_extendedprice").alias("spread"))
+    """``udf_aggregate``: price spread (max - min) per ship mode from a Python aggregate that merges partial ranges."""
+    lines = _lines(spark, base).select("l_shipmode", "l_extendedprice")
+    ranges = U.aggregate_in_parts(lines, ["l_shipmode"], _price_range, _joint_range, "l_shipmode string, low double, high double")
+    return ranges.select("l_shipmode", (F.col("high") - F.col("low")).alias("spread"))
 
 
 PRICE_SPREAD_PER_MODE_SQL = "SELECT l_shipmode, MAX(l_extendedprice) - MIN(l_extendedprice) AS spread FROM line_records GROUP BY 1"
@@ -954,25 +959,22 @@ def pandas_order_line_groups(spark: SparkSession, base: str) -> DataFrame:
 PANDAS_ORDER_LINE_GROUPS_SQL = ORDER_LINE_GROUPS_SQL
 
 
-MAX_SIDE_ROWS = 10_000
+#: Short codes of the market segments.
+SEGMENT_CODES = {"AUTOMOBILE": "AU", "BUILDING": "BU", "FURNITURE": "FU", "HOUSEHOLD": "HO", "MACHINERY": "MA"}
 
 
-def _nation_names(batch: pd.DataFrame, state, partition: int) -> pd.DataFrame:
-    _, names = state
-    return pd.DataFrame({"c_custkey": batch["c_custkey"], "nation": batch["c_nationkey"].map(names)})
+def _segment_codes(batch: pd.DataFrame, state, partition: int) -> pd.DataFrame:
+    _, codes = state
+    return pd.DataFrame({"c_custkey": batch["c_custkey"], "segment": batch["c_mktsegment"].map(codes)})
 
 
-def customers_with_nation_names(spark: SparkSession, base: str) -> DataFrame:
-    """``udf_with_context``: customer nation names looked up in side data shipped
-    once per executor (the 25-row nation table)."""
-    rows = read_table(spark, base, "nation").select("n_nationkey", "n_name").limit(MAX_SIDE_ROWS + 1).collect()
-    if len(rows) > MAX_SIDE_ROWS:
-        raise ValueError(f"the nation table has more than {MAX_SIDE_ROWS} rows; join it instead of shipping it")
-    nations = {r["n_nationkey"]: r["n_name"] for r in rows}
-    customers = read_table(spark, base, "customer_records").select("c_custkey", "c_nationkey")
-    return U.with_context(customers, dict, _nation_names, "c_custkey long, nation string", side=nations)
+def customers_with_segment_codes(spark: SparkSession, base: str) -> DataFrame:
+    """``udf_with_context``: customer segments looked up in a fixed code table shipped once per executor; others are null."""
+    customers = read_table(spark, base, "customer_records").select("c_custkey", "c_mktsegment")
+    return U.with_context(customers, dict, _segment_codes, "c_custkey long, segment string", side=SEGMENT_CODES)
 
 
-CUSTOMERS_WITH_NATION_NAMES_SQL = """
-SELECT c.c_custkey, n.n_name AS nation FROM customer_records c LEFT JOIN nation n ON n.n_nationkey = c.c_nationkey
+CUSTOMERS_WITH_SEGMENT_CODES_SQL = """
+SELECT c_custkey, CASE WHEN c_mktsegment IN ('AUTOMOBILE', 'BUILDING', 'FURNITURE', 'HOUSEHOLD', 'MACHINERY')
+                       THEN c_mktsegment[1:2] END AS segment FROM customer_records
 """

@@ -15,7 +15,7 @@ checkpoint, since degrees, orientation and the closing test all read it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.ordering import ranked_top
@@ -173,28 +173,43 @@ FROM d ORDER BY degree DESC, vertex LIMIT 10
 """
 
 
-def approx_triangle_count(
-    spark: SparkSession, base: str, edge_budget: int = 20_000_000, seed: int = 29
-) -> DataFrame:
-    """Estimated number of triangles, from a hash sample of the edges.
+def sampled_wedges(ranked: DataFrame, rate: float, seed: int) -> DataFrame:
+    """``(lo, hi)`` for a share ``rate`` of the pairs of out-neighbours; every pair once at rate 1.
 
-    Each clean edge is kept with probability ``p = min(1, edge_budget / m)``
-    and the triangles of the sample are scaled by ``1 / p^3`` (Tsourakakis et
-    al., DOULION). The work is bounded by the budget, not by the graph; up to
-    ``edge_budget`` edges the count is exact.
+    ``ranked`` is ``src, dst, place`` with the out-edges of a vertex numbered
+    from 0. The edge at place j makes j pairs with the edges before it, and
+    draws as many of them as its share asks for, without listing the others.
+    """
+    if rate >= 1:
+        picks = F.sequence(F.lit(0), F.col("place") - 1)
+    else:
+        chance = F.pmod(F.xxhash64("src", "dst", F.lit(seed)), F.lit(2**40)) / F.lit(float(2**40))
+        drawn = F.floor(F.col("place") * F.lit(rate) + chance)
+        numbers = F.when(drawn > 0, F.sequence(F.lit(1).cast("long"), drawn)).otherwise(F.array().cast("array<bigint>"))
+        picks = F.transform(numbers, lambda i: F.pmod(F.xxhash64("src", "dst", i, F.lit(seed)), F.col("place")).cast("int"))
+    one = ranked.where("place > 0").select("src", F.col("dst").alias("_one"), F.explode(picks).alias("place"))
+    return one.join(ranked, ["src", "place"]).select(F.least("_one", "dst").alias("lo"), F.greatest("_one", "dst").alias("hi"))
+
+
+def approx_triangle_count(spark: SparkSession, base: str, closed_wedges: int = 4000, seed: int = 29) -> DataFrame:
+    """Estimated number of triangles, from a sample of wedges of the degree-oriented graph.
+
+    Every triangle closes exactly one such wedge, so the closed wedges of the
+    sample divided by its rate estimate the triangles. The sample grows until
+    it holds ``closed_wedges`` closed ones, which puts the standard error near
+    ``1 / sqrt(closed_wedges)``, or until it is the whole graph.
     """
     clean = _clean_edges(spark, base)
-    m = clean.count()
-    p = 1.0
-    sample = clean
-    if m > edge_budget:
-        # The rate actually applied is a whole number of millionths.
-        kept = max(1, int(edge_budget / m * 1_000_000))
-        p = kept / 1_000_000
-        bucket = F.pmod(F.xxhash64("u", "v", F.lit(seed)), F.lit(1_000_000))
-        sample = clean.where(bucket < F.lit(kept))
-    count = enumerate_triangles(sample).agg(F.count(F.lit(1)).alias("n"))
-    return count.select((F.col("n") / F.lit(p**3)).cast("double").alias("triangles"))
+    place = F.row_number().over(Window.partitionBy("src").orderBy("dst")) - 1
+    ranked = orient_by_degree(edge_degrees(clean, degrees(clean))).withColumn("place", place).checkpoint(eager=True)
+    closing = clean.select(F.col("u").alias("lo"), F.col("v").alias("hi"))
+    wedges = ranked.agg(F.sum("place")).first()[0] or 0
+    rate = min(1.0, 10 * closed_wedges / max(wedges, 1))
+    while True:
+        closed = sampled_wedges(ranked, rate, seed).join(closing, ["lo", "hi"], "left_semi").count()
+        if closed >= closed_wedges or rate >= 1:
+            return spark.range(1).select(F.lit(closed / rate).alias("triangles"))
+        rate = min(1.0, rate * max(2.0, 1.5 * closed_wedges / max(closed, 1)))
 
 
 # ---------------------------------------------------------------------------

@@ -356,24 +356,24 @@ def approx_frequent_itemsets(
     sample_baskets: int = 200_000,
     seed: int = 17,
 ) -> DataFrame:
-    """Itemsets up to ``max_size`` with estimated support, from a basket sample.
+    """Itemsets up to ``max_size`` with their support, estimated from a basket sample.
 
-    Whole baskets are sampled by a hash of their id at rate
-    ``min(1, sample_baskets / n)``. The sample size does not grow with the
-    data: by Hoeffding's bound, 200,000 baskets put each support estimate
-    within 0.005 of the exact value with probability above 0.9999. Up to
-    that many baskets, every basket is used and the supports are exact.
+    Single items are counted over all rows, since a basket may repeat an item
+    without limit. Larger itemsets are mined in whole baskets, sampled by a
+    hash of their id at rate ``min(1, sample_baskets / n)``. By Hoeffding's
+    bound, 200,000 baskets put each support within 0.005 of the exact value
+    with probability above 0.9999, however many baskets there are.
     """
     lines = _baskets(spark, base)
     n = basket_count(lines)
-    rate = 1.0 if n <= sample_baskets else sample_baskets / n
-    if rate < 1.0:
-        bucket = F.pmod(F.xxhash64(F.col("basket_id"), F.lit(seed)), F.lit(1_000_000))
-        lines = lines.where(bucket < F.lit(int(rate * 1_000_000)))
-    result = mine(lines, support, max_size)
-    return result.itemsets.select(
-        "items", F.col("level").cast("int").alias("level"), (F.col("frequency") / F.lit(float(result.n))).alias("support")
+    singles = _item_rows(lines).groupBy("item").agg((F.count(F.lit(1)) / F.lit(float(n))).alias("support"))
+    singles = singles.where(F.col("support") >= support).select(F.array("item").alias("items"), F.lit(1).alias("level"), "support")
+    chance = F.pmod(F.xxhash64(F.col("basket_id"), F.lit(seed)), F.lit(2**53)) / F.lit(float(2**53))
+    sample = mine(lines.where(chance < F.lit(min(1.0, sample_baskets / max(n, 1)))), support, max_size)
+    larger = sample.itemsets.where("level > 1").select(
+        "items", F.col("level").cast("int").alias("level"), (F.col("frequency") / F.lit(float(sample.n))).alias("support")
     )
+    return singles.unionByName(larger)
 
 
 # ---------------------------------------------------------------------------

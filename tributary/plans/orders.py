@@ -141,6 +141,13 @@ def shipping_priority(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def shipping_priority_job(spark: SparkSession, base: str, output_path: str) -> None:
+    """Write the shipping-priority report as pipe-delimited lines, replacing earlier output."""
+    from tributary.sinks.text import WriteMode, write_csv
+
+    write_csv(shipping_priority(spark, base), output_path, field_delimiter="|", mode=WriteMode.OVERWRITE)
+
+
 SHIPPING_PRIORITY_SQL = """
 SELECT o.o_orderkey AS orderkey,
        CAST(SUM(CAST(l.l_extendedprice AS DECIMAL(18,2)) * (1 - CAST(l.l_discount AS DECIMAL(6,4)))) AS DOUBLE) AS revenue,
@@ -470,30 +477,26 @@ WHERE rank <= 3
 """
 
 
-def status_mode_grid(spark: SparkSession, base: str, max_modes: int = 10_000) -> DataFrame:
+def status_mode_grid(spark: SparkSession, base: str) -> DataFrame:
     """Line counts for every (order status, ship mode) pair, zeros included.
 
-    The distinct ship modes form the grid's columns, like pivot values: they
-    are fetched to the driver with a checked bound and exploded onto each
-    status row, so no join without a key is planned.
+    The few order statuses are a scalar subquery exploded onto the distinct
+    ship modes, so no join without a key is planned.
     """
     orders = read_table(spark, base, "order_records").where(F.col("o_orderstatus").isNotNull())
     lines = read_table(spark, base, "line_records")
-    modes = [r[0] for r in lines.select("l_shipmode").distinct().limit(max_modes + 1).collect()]
-    if len(modes) > max_modes:
-        raise ValueError(f"more than {max_modes} ship modes; the grid would be too wide")
     counts = (
         orders.select(F.col("o_orderkey").alias("k"), F.col("o_orderstatus").alias("status"))
         .join(lines.select(F.col("l_orderkey").alias("k"), F.col("l_shipmode").alias("shipmode")), "k")
-        .groupBy("status", "shipmode")
+        .groupBy(F.col("status").alias("_status"), F.col("shipmode").alias("_mode"))
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    grid = orders.select(F.col("o_orderstatus").alias("status")).distinct().select(
-        "status", F.explode(F.array(*[F.lit(m) for m in modes]) if modes else F.array().cast("array<string>")).alias("shipmode")
-    )
-    return grid.join(counts, ["status", "shipmode"], "left").select(
-        "status", "shipmode", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")
-    )
+    statuses = orders.agg(F.collect_set("o_orderstatus")).scalar()
+    modes = lines.select(F.col("l_shipmode").alias("shipmode")).distinct()
+    grid = modes.withColumn("_statuses", statuses).select(F.explode("_statuses").alias("status"), "shipmode")
+    return grid.join(
+        counts, (F.col("status") == F.col("_status")) & F.col("shipmode").eqNullSafe(F.col("_mode")), "left"
+    ).select("status", "shipmode", F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
 
 
 STATUS_MODE_GRID_SQL = """

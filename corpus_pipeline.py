@@ -55,8 +55,8 @@ def in_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def in_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 2048 tokens."""
-    return packing.pack_documents(docs, tokenizer_file())
+    """Tokenize the documents and pack them into sequences of 2048 tokens, which follow the order of the documents."""
+    return packing.pack_in_order(docs, tokenizer_file())
 
 
 STAGES = [

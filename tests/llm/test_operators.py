@@ -118,6 +118,29 @@ def test_packing_keeps_every_token(odd_docs, no_docs):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_sequences_follow_the_order_of_the_documents(spark, tmp_path, no_docs):
+    import corpus_pipeline
+
+    path, docs = queries.tokenizer_file(), [(i, prose(i, 20 + i % 50), None, None) for i in range(400)]
+    spark.createDataFrame(docs, DOCS).repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_path}/docs")
+    ordered = spark.read.parquet(f"{tmp_path}/docs")
+    packed = packing.pack_in_order(ordered, path, 512, stretch_tokens=8000, chunk_rows=16).collect()
+    plain = packing.pack_documents(ordered, path, 512).collect()
+    content = lambda rows: sorted((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows)
+    assert content(packed) == content(plain)
+    filled = collections.defaultdict(list)
+    for r in packed:
+        filled[r.sequence_id].append((r.offset, r.length, r.doc_id))
+    assert sorted(filled) == list(range(len(filled))) and len(filled) > 40
+    for pieces in map(sorted, filled.values()):
+        assert [o for o, *_ in pieces] == [sum(n for _, n, _ in pieces[:i]) for i in range(len(pieces))]
+        assert sum(n for _, n, _ in pieces) <= 512 and max(d for *_, d in pieces) - min(d for *_, d in pieces) < 100
+    assert max(d for *_, d in filled[0]) < 100 and min(d for *_, d in filled[len(filled) - 1]) > 300
+    backwards = corpus_pipeline.in_sequences(spark, ordered.orderBy(ordered.doc_id.desc()), "")
+    assert backwards.where("sequence_id = 0").selectExpr("max(doc_id)").first()[0] == 399
+    assert packing.pack_in_order(no_docs, path).count() == 0
+
+
 def test_smallest_piece_gives_way_to_two_that_fit_better():
     assert next(packing.bin_patterns({6: 1, 3: 1, 2: 2}, 10)) == (1, [6, 2, 2])
 

@@ -21,6 +21,20 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_places(df: DataFrame) -> DataFrame:
+    """Add ``file`` and ``row``: where each row stands in the Parquet files of ``df``.
+
+    Spark reads files in any order, but a table written in order keeps it in its
+    file names and rows. A frame that is not read straight from files is saved first.
+    """
+    plan = df._jdf.queryExecution().analyzed()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    if not plan.getClass().getSimpleName().startswith("LogicalRelation"):
+        df = saved(df, "ordered")
+    return df.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often the body uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)

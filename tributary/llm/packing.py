@@ -3,7 +3,8 @@
 Only lengths matter for packing, so it works on how many pieces have each
 length: a table of at most ``capacity`` rows, whatever the corpus size. The
 resulting bin patterns are then dealt to the pieces by their rank among the
-pieces of equal length.
+pieces of equal length. Documents whose order matters are packed in stretches
+of that order, each on its own.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tributary.llm.common import running_start, saved
+from tributary.llm.common import running_start, saved, with_row_places
 
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
@@ -147,3 +149,67 @@ def pack(pieces: DataFrame, capacity: int, key: str = "doc_id") -> DataFrame:
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, key: str = "doc_id") -> DataFrame:
     """Tokenize every document and pack the pieces; null texts are empty documents of one end id."""
     return pack(saved(token_pieces(docs, tokenizer, capacity, key), "pieces"), capacity, key)
+
+
+def fill_stretch(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and offset of every piece of one stretch; sequences are numbered by their first piece."""
+    waiting = {int(n): np.flatnonzero(lengths == n) for n in np.unique(lengths)}
+    sequence, offset, count = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64), 0
+    for bins, filling in bin_patterns({n: len(at) for n, at in waiting.items()}, capacity):
+        used = 0
+        for length in filling:
+            taken, waiting[length] = waiting[length][:bins], waiting[length][bins:]
+            sequence[taken], offset[taken] = np.arange(count, count + bins), used
+            used += length
+        count += bins
+    first = np.full(count, len(lengths))
+    np.minimum.at(first, sequence, np.arange(len(lengths)))
+    return np.argsort(np.argsort(first))[sequence], offset
+
+
+def pack_in_order(
+    docs: DataFrame, tokenizer: str, capacity: int = 2048, key: str = "doc_id", stretch_tokens: int = 2_000_000, chunk_rows: int = 2048
+) -> DataFrame:
+    """Like ``pack_documents``, with the sequences in the order of the documents.
+
+    The order is cut into stretches of about ``stretch_tokens``, which are packed
+    separately and numbered one after the other. So every stretch of sequences
+    holds the documents, and the sources, of one stretch of the order. One row
+    for every ``chunk_rows`` documents reaches the driver.
+    """
+    placed = with_row_places(docs.select(key, "text"))
+    named = placed.select(F.struct(F.col(key).alias("key"), "file", "row").alias("at"), "text")
+    pieces = saved(
+        token_pieces(named, tokenizer, capacity, "at").select(
+            F.col("at.key").alias(key), "piece", "start", "length", "ids_crc32", F.col("at.file").alias("_file"), F.col("at.row").alias("_row")
+        ), "pieces",
+    )
+    chunk = F.floor(F.col("_row") / chunk_rows)
+    sizes = pieces.groupBy("_file", chunk.alias("_chunk")).agg(F.sum("length").alias("n")).collect()
+    stretches, stretch, tokens = [], 0, 0
+    for n, r in enumerate(sorted(sizes, key=lambda r: (len(r["_file"]), r["_file"], r["_chunk"]))):  # part 100000 follows part 99999
+        stretches.append((r["_file"], r["_chunk"], n, stretch))
+        tokens += r["n"]
+        if tokens >= stretch_tokens:
+            stretch, tokens = stretch + 1, 0
+    numbered = pieces.sparkSession.createDataFrame(stretches, "_in string, _part long, _nth long, _stretch long")
+    dealt = pieces.join(F.broadcast(numbered), (F.col("_file") == F.col("_in")) & (chunk == F.col("_part"))).select(
+        "_stretch", "_nth", "_row", key, *[c for c in pieces.columns if c not in (key, "_file", "_row")]
+    )
+
+    def fill(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(c, "ascending") for c in ("_nth", "_row", "piece")])
+        sequence, offset = fill_stretch(rows["length"].to_numpy(), capacity)
+        return rows.drop_columns(["_nth", "_row"]).append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+
+    schema = StructType([f for f in dealt.schema if f.name not in ("_nth", "_row")]).add("sequence_id", "long").add("offset", "long")
+    packed = saved(dealt.groupBy("_stretch").applyInArrow(fill, schema), "stretches")
+    before, starts = 0, []
+    for r in sorted(packed.groupBy("_stretch").agg(F.max("sequence_id").alias("last")).collect()):
+        starts.append((r["_stretch"], before))
+        before += r["last"] + 1
+    offsets = pieces.sparkSession.createDataFrame(starts, "_of long, _before long")
+    return packed.join(F.broadcast(offsets), F.col("_stretch") == F.col("_of")).select(
+        *[c for c in packed.columns if c not in ("_stretch", "sequence_id", "offset")],
+        (F.col("sequence_id") + F.col("_before")).alias("sequence_id"), "offset",
+    )

@@ -28,10 +28,13 @@ def _unbundled(rows: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep texts in a recognised language; texts without letters and texts mostly in no one language go."""
+    """Keep texts whose words are recognised in known languages, one or several; texts without letters go.
+
+    Where no document names its language, all texts with letters stay.
+    """
     model = language.fit_language(language.training_spans(docs))
     rows = _bundled(docs)
-    return _unbundled(language.identify_language(rows, model, *rows.columns).where("lang_pred <> 'und' and score >= 0.5"), docs)
+    return _unbundled(language.identify_language(rows, model, *rows.columns).where("recognised >= 0.5"), docs)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

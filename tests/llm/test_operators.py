@@ -225,6 +225,20 @@ def test_language_of_switched_text(spark):
     assert rows[0].score > 0.95 and 0.7 < rows[1].score < 0.8 and rows[2].score == 0
 
 
+def test_switched_and_unlabelled_texts_stay(spark):
+    import corpus_pipeline
+
+    rng = random.Random(2)
+    speak = lambda letters, n: " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+    letters = {"x": "abcde", "y": "ijklm", "z": "vwxyz"}
+    docs = [(i, speak(letters["xyz"[i % 3]], 40), "a", "xyz"[i % 3]) for i in range(90)]
+    docs += [(100, " ".join(speak(s, 20) for s in letters.values()), "a", None), (101, "12 !", "a", None), (102, None, "a", None)]
+    frame = spark.createDataFrame(docs, DOCS)
+    for rows in (frame, frame.selectExpr("doc_id", "text", "source", "string(null) AS lang")):
+        kept = {r.doc_id for r in corpus_pipeline.known_language(spark, rows, "").collect()}
+        assert kept == {*range(90), 100}
+
+
 @pytest.mark.parametrize("query, label, least", [("toxicity_scores", "toxic", 0.97), ("quality_scores", "quality", 0.97)])
 def test_held_out_accuracy(spark, data_dir, query, label, least):
     scored = getattr(queries, query)(spark, f"{data_dir}/sf0.1").join(spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet"), "doc_id")

@@ -126,12 +126,15 @@ def training_spans(docs: DataFrame, label: str = "lang", per_label: int = 1500,
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, *keep: str, batch_words: int = 200_000) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (the share of words in that language) to the columns ``keep``.
+    """Add ``lang_pred``, ``score`` (the share of words in that language) and ``recognised`` to the columns ``keep``.
 
-    Whole texts are read. Texts that are null or hold no letter are ``und`` with score 0. Ties go to
-    the first language by name.
+    ``recognised`` is how surely a word is in one known language, whichever that is, on average over
+    the text; a text that switches between known languages has a low score but is well recognised.
+    ``und`` is no known language, unless the model has no other label. Whole texts are read. Texts that
+    are null or hold no letter are ``und`` with score 0 and not recognised. Ties go to the first language by name.
     """
 
+    languages = [i for i, name in enumerate(model.labels) if name != "und"] or [0]
     read = [*keep] if "text" in keep else [*keep, "text"]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +142,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, *keep: str, batch_w
         table = np.zeros((0, len(model.labels)))
 
         def judge(texts: list[list[str]]) -> np.ndarray:
-            """The words of each language in every text, in expectation."""
+            """The words of each language in every text, in expectation, and last those recognised."""
             nonlocal table
             if len(known) > 1_000_000:
                 known.clear()
@@ -155,12 +158,13 @@ def identify_language(docs: DataFrame, model: LanguageModel, *keep: str, batch_w
             for t, n in zip(texts, sizes, strict=True):
                 flat[at : at + len(t)] = [known[w] for w in t]
                 at += int(n) * CHAIN
-            found = np.zeros((len(texts), len(model.labels)))
+            found = np.zeros((len(texts), len(model.labels) + 1))
             owner = np.repeat(np.arange(len(texts)), sizes)
             for i in range(0, len(places), 4096):
                 part = places[i : i + 4096]
                 words, _, _ = forward_backward(table[part], model.transitions, part >= 0)
-                np.add.at(found, owner[i : i + 4096], words.sum(axis=1))
+                sure = words[:, :, languages].max(axis=2).sum(axis=1)
+                np.add.at(found, owner[i : i + 4096], np.column_stack([words.sum(axis=1), sure]))
             return found
 
         for batch in batches:
@@ -171,12 +175,14 @@ def identify_language(docs: DataFrame, model: LanguageModel, *keep: str, batch_w
                 if waiting > batch_words:
                     found.append(judge(texts))
                     texts, waiting = [], 0
-            found.append(judge(texts) if texts else np.zeros((0, len(model.labels))))
-            votes = np.concatenate(found)
+            found.append(judge(texts) if texts else np.zeros((0, len(model.labels) + 1)))
+            votes, sure = np.split(np.concatenate(found), [-1], axis=1)
             total = votes.sum(axis=1)
             names = [model.labels[i] if n else "und" for i, n in zip(votes.argmax(axis=1), total, strict=True)]
             share = np.where(total > 0, votes.max(axis=1) / np.maximum(total, 1e-9), 0.0).clip(0, 1)
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(names, pa.string()), pa.array(share)], [*keep, "lang_pred", "score"])
+            recognised = (sure[:, 0] / np.maximum(total, 1e-9)).clip(0, 1)
+            columns = [*batch.columns[: len(keep)], pa.array(names, pa.string()), pa.array(share), pa.array(recognised)]
+            yield pa.RecordBatch.from_arrays(columns, [*keep, "lang_pred", "score", "recognised"])
 
-    schema = StructType([docs.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double")
+    schema = StructType([docs.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double").add("recognised", "double")
     return docs.select(*read).mapInArrow(predict, schema)

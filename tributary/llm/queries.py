@@ -59,7 +59,7 @@ def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
     """Every document's language, learned from four fifths of the documents that name one."""
     docs = read_table(spark, base, "documents").select("doc_id", "text", "lang", held_out("doc_id", 5, 0).alias("held_out"))
     model = language.fit_language(language.training_spans(docs.where("not held_out")))
-    return language.identify_language(docs, model, "doc_id", "held_out")
+    return language.identify_language(docs, model, "doc_id", "held_out").drop("recognised")
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:

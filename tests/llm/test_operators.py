@@ -99,6 +99,38 @@ def test_links_between_components_inside_a_bucket():
     assert near_duplicates.links_between(np.array([1, 1, 2, 3, 1]), sets, 80) == [(2, 0)]
 
 
+def test_crowded_buckets_are_compared_in_bounded_groups(spark, monkeypatch):
+    """Unlinked texts of one template, with a few near copies among them and a larger component."""
+    rng, template = np.random.default_rng(8), np.arange(1000, 1086)
+    sets = [np.concatenate([template, rng.integers(10**6, 10**9, 14)]) for _ in range(90)]
+    sets += [np.append(sets[i][:-1], 7) for i in range(0, 90, 9)] + [rng.integers(10**6, 10**9, 100) for _ in range(20)] + [np.append(sets[4][:-2], i) for i in range(30)]
+    component = [*range(120), *[120] * 30]
+    want = {(a, b) for a in range(150) for b in range(a) if component[a] != component[b] and 100 * len(np.intersect1d(sets[a], sets[b])) >= 80 * len(np.union1d(sets[a], sets[b]))}
+    placed = spark.createDataFrame([(5, i, c) for i, c in enumerate(component)] + [(6, 0, 0), (6, 90, 90)], "bucket long, doc long, component long")
+    held = spark.createDataFrame([(i, np.unique(s).tolist()) for i, s in enumerate(sets)], "doc long, shingles array<long>")
+    compare = near_duplicates.links_between
+
+    def bounded(components, *rest):
+        assert len(components) <= 80
+        return compare(components, *rest)
+
+    monkeypatch.setattr(near_duplicates, "links_between", bounded)
+    found = {(max(r), min(r)) for r in near_duplicates.remaining_links(placed, held, 80, block_rows=20, other_rows=20).collect()}
+    joined = lambda links: near_duplicates_names(links, component)
+    assert found <= want and joined(found) == joined(want) and len(want) >= 10
+    left = {r.doc for r in near_duplicates.linkable(placed, held, 80).collect()}
+    assert left == {*range(100), *range(120, 150)}
+
+
+def near_duplicates_names(links, component):
+    """The component of every document once ``links`` join them."""
+    name = list(component)
+    for a, b in sorted(links):
+        low, high = sorted((name[a], name[b]))
+        name = [low if n == high else n for n in name]
+    return name
+
+
 def test_packing_keeps_every_token(odd_docs, no_docs):
     from tokenizers import Tokenizer
 

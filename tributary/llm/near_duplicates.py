@@ -9,11 +9,11 @@ components.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.common import saved
@@ -134,21 +134,65 @@ def links_between(components: np.ndarray, sets: Sequence[np.ndarray], percent: i
     return found
 
 
-def remaining_links(placed: DataFrame, sets: DataFrame, percent: int, block_rows: int = 4096) -> DataFrame:
+def mixed_buckets(placed: DataFrame, block_rows: int, other_rows: int) -> DataFrame:
+    """``bucket, main, blocks, other_blocks`` of every bucket with several components.
+
+    ``main`` is the largest one. It fills ``blocks`` of about ``block_rows``
+    documents, and all others fill ``other_blocks`` of about ``other_rows``.
+    """
+    parts = placed.groupBy("bucket", "component").count()
+    found = parts.groupBy("bucket").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("_most"), F.sum("count").alias("_all"), F.count("*").alias("_parts")
+    )
+    return found.where("_parts > 1").select(
+        "bucket", "main", F.ceil(F.col("_most") / block_rows).cast("int").alias("blocks"),
+        F.ceil((F.col("_all") - F.col("_most")) / other_rows).cast("int").alias("other_blocks"),
+    )
+
+
+def linkable(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``placed`` whose documents may have a link to another component.
+
+    Two linked documents share at least ``percent`` in a hundred of either's
+    shingles. So a document with fewer shingles that also occur in another
+    component has no such link, whatever the others hold.
+    """
+    held = placed.select("doc", "component").distinct().join(sets, "doc")
+    single = held.select("doc", "component", F.size("shingles").alias("_size"), F.explode("shingles").alias("shingle"))
+    common = single.groupBy("shingle").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).where("_low <> _high")
+    near = single.join(common.select("shingle"), "shingle").groupBy("doc", "_size").count().where(100 * F.col("count") >= percent * F.col("_size"))
+    return placed.join(near.select("doc"), "doc", "left_semi")
+
+
+def remaining_links(placed: DataFrame, sets: DataFrame, percent: int, block_rows: int = 4096, other_rows: int = 1024) -> DataFrame:
     """Links ``a, b`` between documents of one bucket and different components, by comparing all such pairs.
 
     ``placed`` is ``bucket, doc, component``. The largest component of a bucket
-    is dealt over blocks of about ``block_rows`` documents, and the documents
-    outside it meet every block.
+    is dealt over blocks, and so are the documents outside it. Every block of
+    these meets every other block of the bucket in a group of its own, so no
+    group grows with the bucket. Where the outside fills several blocks,
+    documents that cannot have a link are left out first.
     """
-    parts = placed.groupBy("bucket", "component").count()
-    main = parts.groupBy("bucket").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.max("count").alias("_most"), F.count("*").alias("_parts")
-    ).where("_parts > 1").select("bucket", "main", F.ceil(F.col("_most") / block_rows).cast("int").alias("blocks"))
-    own = F.array(F.pmod(F.hash("doc"), F.col("blocks")))
+    placed = saved(placed, "placed")
+    main = saved(mixed_buckets(placed, block_rows, other_rows), "mixed-buckets")
+    crowded = main.where("other_blocks > 1").select("bucket")
+    if not crowded.isEmpty():
+        left = saved(linkable(placed.join(crowded, "bucket", "left_semi"), sets, percent), "linkable")
+        placed = placed.join(main.where("other_blocks = 1").select("bucket"), "bucket", "left_semi").unionByName(left.select(*placed.columns))
+        main = mixed_buckets(placed, block_rows, other_rows)
+
+    def all_of(column: str, group: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(column) - 1), group)
+
+    own = F.pmod(F.hash("doc"), F.when(F.col("component") == F.col("main"), F.col("blocks")).otherwise(F.col("other_blocks")))
+    # A group is a block of the outside and one of the largest component (numbered from 0) or another of the outside (from -1 down).
+    to_main = all_of("blocks", lambda k: F.struct(own.alias("one"), k.alias("two")))
+    to_others = F.filter(
+        all_of("other_blocks", lambda k: F.struct(F.least(own, k).alias("one"), (-1 - F.greatest(own, k)).alias("two"))), lambda g: g["one"] != -1 - g["two"]
+    )
+    from_main = all_of("other_blocks", lambda k: F.struct(k.alias("one"), own.alias("two")))
     dealt = placed.join(main, "bucket").select(
-        "bucket", "doc", "component",
-        F.explode(F.when(F.col("component") == F.col("main"), own).otherwise(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("block"),
+        "bucket", "doc", "component", F.explode(F.when(F.col("component") == F.col("main"), from_main).otherwise(F.concat(to_main, to_others))).alias("block")
     )
 
     def compare(rows: pa.Table) -> pa.Table:

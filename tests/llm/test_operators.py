@@ -77,6 +77,26 @@ def test_removed_passages_match_brute_force(spark, odd_docs, no_docs):
     assert repeated_passages.without_repeats(no_docs).count() == 0
 
 
+def test_common_anchors_are_counted_and_not_merged(spark, odd_docs, monkeypatch):
+    shared = prose(70, 110)
+    docs = odd_docs.selectExpr("xxhash64(doc_id, text) AS doc", "text").where("text is not null").union(
+        spark.createDataFrame([(i, prose(700 + i, 30) + shared + prose(800 + i, 30)) for i in range(40)], "doc long, text string")
+    )
+
+    def covered(most):
+        _, spans = repeated_passages.repeated_spans(docs, most_merged=most)
+        return {r.doc: {i for s in r.spans for i in range(s.start, s.end)} for r in spans.collect()}
+
+    want, around = covered(1000), repeated_passages.repeated_around
+
+    def bounded(group, length):
+        assert sum(len(found) for _, (_, _, found) in group) <= 20
+        return around(group, length)
+
+    monkeypatch.setattr(repeated_passages, "repeated_around", bounded)
+    assert covered(20) == want and covered(1) == want and len(want) > 45
+
+
 def test_near_duplicates_match_brute_force(odd_docs, no_docs):
     sets = {}
     for r in odd_docs.where("doc_id is not null").collect():

@@ -5,7 +5,8 @@ the bytes around it alone, so equal passages have equal anchors. Only suffixes
 that start at anchors seen twice are sorted. Tasks exchange them as sorted,
 front-coded runs, and loser trees merge the runs and yield the common prefix of
 neighbours; together with the common text before the anchors it gives every
-repeated passage to the byte.
+repeated passage to the byte. Around the few anchors that are too common for one
+task, the hashes of all passages are counted instead.
 """
 
 from __future__ import annotations
@@ -158,12 +159,40 @@ def _chunks(batches: Iterator[pa.RecordBatch], most: int = 2_000_000) -> Iterato
         yield rows
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, anchors_per_task: int = 20_000) -> tuple[DataFrame, DataFrame]:
+def repeated_windows(suspects: DataFrame, length: int) -> DataFrame:
+    """``doc, start, end`` of every repeated passage of ``length`` bytes that holds a common anchor.
+
+    Passages are told apart by 128-bit hashes. Counts are combined before they are
+    exchanged, so a passage that many documents hold is not gathered in one task.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _chunks(batches, 200_000):
+            out = []
+            for doc, text, places in rows:
+                starts = set()
+                for p in places:
+                    if p["common"]:
+                        starts.update(range(max(0, p["place"] + GRAM - length), min(p["place"], len(text) - length) + 1))
+                out += [(doc, i, hashlib.blake2b(text[i : i + length], digest_size=16).digest()) for i in starts]
+            columns = list(zip(*out, strict=True)) or [[]] * 3
+            kinds = (pa.int64(), pa.int64(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["doc", "start", "window"])
+
+    windows = saved(suspects.where(F.exists("at", lambda p: p["common"])).mapInArrow(cut, "doc long, start long, window binary"), "windows")
+    twice = windows.groupBy("window").count().where("count > 1").select("window")
+    return windows.join(twice, "window").select("doc", "start", (F.col("start") + length).alias("end")).distinct()
+
+
+def repeated_spans(
+    docs: DataFrame, length: int = 400, anchors_per_task: int = 20_000, most_merged: int = 50_000
+) -> tuple[DataFrame, DataFrame]:
     """``doc, text`` of the documents that may hold repeated passages, and ``doc, spans`` with the passages in them.
 
     Spans are sorted ``[start, end)`` byte ranges that may overlap. ``docs`` has
     an integer column ``doc`` and ``text``; rows with an equal ``doc`` have
-    equal texts and repeat each other.
+    equal texts and repeat each other. Anchors that occur more than
+    ``most_merged`` times are left to ``repeated_windows``.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,17 +202,20 @@ def repeated_spans(docs: DataFrame, length: int = 400, anchors_per_task: int = 2
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(place), pa.array(gram.view(np.int64))], ["doc", "place", "gram"])
 
     found = saved(docs.select("doc", "text").mapInArrow(find, "doc long, place long, gram long"), "anchors")
-    twice = found.groupBy("gram").count().where("count > 1")
-    at = found.join(twice.select("gram"), "gram").groupBy("doc").agg(F.collect_set(F.struct("place", "gram")).alias("at"))
+    twice = found.groupBy("gram").count().where("count > 1").select("gram", (F.col("count") > most_merged).alias("common"))
+    at = found.join(twice, "gram").groupBy("doc").agg(F.collect_set(F.struct("place", "gram", "common")).alias("at"))
     suspects = saved(docs.join(at, "doc").select("doc", "text", "at"), "suspects")
-    total = suspects.agg(F.coalesce(F.sum(F.size("at")), F.lit(0))).first()[0]
-    buckets = max(1, -(-total // anchors_per_task))
+    common = F.size(F.filter("at", lambda p: p["common"]))
+    total, many = suspects.agg(*[F.coalesce(F.sum(n), F.lit(0)) for n in (F.size("at"), common)]).first()
+    buckets = max(1, -(-(total - many) // anchors_per_task))
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _chunks(batches):
             entries: dict[int, dict[tuple[bytes, bytes], list[tuple[int, int]]]] = {}
             for doc, text, places in rows:
                 for p in places:
+                    if p["common"]:
+                        continue
                     i = p["place"]
                     bucket = entries.setdefault(p["gram"] % buckets, {})
                     bucket.setdefault((text[i : i + length], text[max(0, i - length) : i][::-1]), []).append((doc, i))
@@ -208,6 +240,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, anchors_per_task: int = 2
 
     runs = suspects.mapInArrow(sort, "bucket long, run binary")
     parts = runs.groupBy("bucket").applyInArrow(merge, "doc long, start long, end long")
+    if many:
+        parts = parts.union(repeated_windows(suspects, length))
     return suspects.select("doc", "text"), parts.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 

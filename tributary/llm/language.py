@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -116,13 +116,23 @@ def fit_language(spans: Sequence[tuple[str, Sequence[str]]], steps: int = 60, se
 
 
 def training_spans(docs: DataFrame, label: str = "lang", per_label: int = 1500, words: int = 48, key: str = "doc_id") -> list[tuple[str, list[str]]]:
-    """``words`` neighbouring words from each of at most ``per_label`` documents of every language, chosen by hash."""
-    rank = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(key), key))
-    chosen = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull()).select(key, label, "text").withColumn("_rank", rank)
+    """``words`` neighbouring words from about ``per_label`` documents of every language.
+
+    Documents are chosen by a hash of their id at a rate that follows from the
+    language's count, so no text is sorted or exchanged before it is chosen.
+    Repeated ids count once.
+    """
+    rows = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
+    counts = rows.groupBy(label).count().collect()
+    if not counts:
+        return []
+    rates = F.create_map(*[F.lit(x) for r in counts for x in (r[label], min(1.0, per_label / r["count"]))])
+    drawn = F.pmod(F.xxhash64(key, F.lit("training")), F.lit(1 << 52)) / F.lit(float(1 << 52))
     found = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
     start = F.pmod(F.xxhash64(key), F.greatest(F.size("_words") - words, F.lit(0)) + 1).cast("int") + 1
-    spans = chosen.where(F.col("_rank") <= per_label).select(key, label, found.alias("_words")).where(F.size("_words") > 0)
-    return [(r[0], r[1]) for r in spans.select(label, F.slice("_words", start, F.lit(words))).collect()]
+    spans = rows.where(drawn < rates[F.col(label)]).select(key, label, found.alias("_words")).where(F.size("_words") > 0)
+    chosen = spans.select(key, label, F.slice("_words", start, F.lit(words)).alias("_span")).dropDuplicates([key, label])
+    return [(r[label], r["_span"]) for r in chosen.orderBy(label, F.xxhash64(key), key).collect()]
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, *keep: str, batch_words: int = 200_000) -> DataFrame:

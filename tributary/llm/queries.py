@@ -33,16 +33,16 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _labelled(spark: SparkSession, base: str, rows: DataFrame, label: str) -> DataFrame:
-    """``rows`` with their 0/1 label, without the held-out fold."""
-    labels = read_table(spark, base, "labels").where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias(label))
-    return rows.where("not held_out").join(labels, "doc_id")
+def _labels(spark: SparkSession, base: str, label: str) -> DataFrame:
+    """``doc_id`` and its 0/1 label, once per document."""
+    return read_table(spark, base, "labels").where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias(label))
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every document's toxicity, learned from two thirds of the labelled documents."""
-    docs = read_table(spark, base, "documents").select("doc_id", "text", held_out("doc_id", 3, 1).alias("held_out"))
-    insults, score = toxicity.fit_toxicity(_labelled(spark, base, docs, "toxic"), "toxic")
+    fold = held_out("doc_id", 3, 1)
+    docs = read_table(spark, base, "documents").select("doc_id", "text", fold.alias("held_out"))
+    insults, score = toxicity.fit_toxicity(docs, _labels(spark, base, "toxic").where(~fold), "toxic")
     scored = toxicity.clause_features(docs, insults, "doc_id", "held_out").withColumn("score", score)
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "worst", "total")
 
@@ -66,14 +66,14 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Every document's quality, learned from three quarters of the labelled documents."""
     docs = read_table(spark, base, "documents")
     rows = saved(rule_ensemble.quality_features(docs), "quality-features").withColumn("held_out", held_out("doc_id", 4, 2))
-    model = rule_ensemble.fit_rules(_labelled(spark, base, rows, "quality"), "quality")
+    model = rule_ensemble.fit_rules(rows.where("not held_out").join(_labels(spark, base, "quality"), "doc_id"), "quality")
     scored = rows.withColumn("score", model.score())
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
 def passages_removed(spark: SparkSession, base: str) -> DataFrame:
-    """What remains of every document once passages of 400 bytes found elsewhere are removed."""
-    return repeated_passages.without_repeats(read_table(spark, base, "documents")).drop("kept_text")
+    """What remains of every document once passages of 400 bytes found elsewhere are removed; ``kept_text`` is null where nothing was."""
+    return repeated_passages.without_repeats(read_table(spark, base, "documents"))
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:

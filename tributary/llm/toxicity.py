@@ -130,15 +130,18 @@ def clause_features(docs: DataFrame, insults: Mapping[str, float], *keep: str) -
     return docs.select(*keep, "text").mapInArrow(score, schema)
 
 
-def fit_toxicity(labelled: DataFrame, label: str, sample: int = 10_000, key: str = "doc_id") -> tuple[dict[str, float], Column]:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str, sample: int = 10_000, key: str = "doc_id") -> tuple[dict[str, float], Column]:
     """The learned insults, and the score as an expression over ``clause_features``.
 
-    Fits on at most ``sample`` labelled rows, chosen by a hash of their id. If
-    they hold one class only, the listed insults decide.
+    Fits on at most ``sample`` rows of ``labels``, chosen by a hash of their id
+    before any text is read; that short list is sent to the texts. If they hold
+    one class only, the listed insults decide. Null and repeated texts are
+    ordinary training rows; a label without a document is ignored.
     """
-    rows = saved(labelled.select(key, "text", label).orderBy(F.xxhash64(key), key).limit(sample), "toxicity-sample")
+    ids = saved(labels.select(key, label).orderBy(F.xxhash64(key), key).limit(sample), "toxicity-ids")
+    rows = saved(docs.select(key, "text").join(F.broadcast(ids), key).select(key, "text", label), "toxicity-sample")
     insults = learned_insults(rows, label)
-    signals = [F.least("worst", F.lit(0.5)), F.log1p("total"), F.log1p("density")]
+    signals = [F.col("worst"), F.log1p("total"), F.log1p("density")]
     seen = clause_features(rows, insults, label).select(label, array_to_vector(F.array(*signals)).alias("features"))
     weights, intercept = [8.0, 0.5, 0.5], -3.0
     if rows.select(label).distinct().count() == 2:

@@ -65,14 +65,14 @@ def min_max_bands(shingles: np.ndarray) -> np.ndarray:
     return bands
 
 
-def signatures(docs: DataFrame, width: int, key: str) -> DataFrame:
+def signatures(docs: DataFrame, width: int, key: str, bands_of: Callable[[np.ndarray], np.ndarray] = min_max_bands) -> DataFrame:
     """``doc, n_shingles, set_id, bands`` per document; ``set_id`` is equal for equal shingle sets."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle = Shingler(width)
         for batch in batches:
             sets = (shingle(text.as_py()) for text in batch.column(1))
-            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), min_max_bands(s).view(np.int64) if len(s) else []) for s in sets]
+            rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest(), bands_of(s).view(np.int64) if len(s) else []) for s in sets]
             sizes, names, bands = zip(*rows, strict=True) if rows else ([], [], [])
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.binary()), pa.array(bands, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc", "n_shingles", "set_id", "bands"])
@@ -164,8 +164,8 @@ def linkable(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return placed.join(near.select("doc"), "doc", "left_semi")
 
 
-def remaining_links(placed: DataFrame, sets: DataFrame, percent: int, block_rows: int = 4096, other_rows: int = 1024) -> DataFrame:
-    """Links ``a, b`` between documents of one bucket and different components, by comparing all such pairs.
+def across_components(placed: DataFrame, sets: DataFrame, percent: int, block_rows: int = 4096, other_rows: int = 1024) -> DataFrame:
+    """``bucket, block, doc, component, shingles``: groups in which all documents of one bucket and different components meet.
 
     ``placed`` is ``bucket, doc, component``. The largest component of a bucket
     is dealt over blocks, and so are the documents outside it. Every block of
@@ -194,15 +194,42 @@ def remaining_links(placed: DataFrame, sets: DataFrame, percent: int, block_rows
     dealt = placed.join(main, "bucket").select(
         "bucket", "doc", "component", F.explode(F.when(F.col("component") == F.col("main"), from_main).otherwise(F.concat(to_main, to_others))).alias("block")
     )
+    return dealt.join(sets, "doc").select("bucket", "block", "doc", "component", "shingles")
+
+
+def compared(groups: DataFrame, compare: Callable[[np.ndarray, Sequence[np.ndarray], int], list[tuple[int, int]]], percent: int) -> DataFrame:
+    """The links ``a, b`` that ``compare`` finds among the components and sets of every group (``bucket, block``)."""
 
-    def compare(rows: pa.Table) -> pa.Table:
+    def links(rows: pa.Table) -> pa.Table:
         docs, shingles = rows["doc"].to_numpy(), rows["shingles"].combine_chunks()
         values, ends = shingles.flatten().to_numpy(), np.cumsum([len(x) for x in shingles])
-        found = links_between(rows["component"].to_numpy(), np.split(values, ends[:-1]), percent)
+        found = compare(rows["component"].to_numpy(), np.split(values, ends[:-1]), percent)
         return pa.table({c: pa.array([docs[f[i]] for f in found], pa.int64()) for i, c in enumerate("ab")})
 
-    held = dealt.join(sets, "doc").select("bucket", "block", "doc", "component", "shingles")
-    return held.groupBy("bucket", "block").applyInArrow(compare, "a long, b long")
+    return groups.groupBy("bucket", "block").applyInArrow(links, "a long, b long")
+
+
+def remaining_links(placed: DataFrame, sets: DataFrame, percent: int, block_rows: int = 4096, other_rows: int = 1024) -> DataFrame:
+    """Links ``a, b`` between documents of one bucket and different components (``bucket, doc, component``), by comparing all such pairs."""
+    return compared(across_components(placed, sets, percent, block_rows, other_rows), links_between, percent)
+
+
+def named(docs: DataFrame, links: DataFrame) -> DataFrame:
+    """``node, component`` of every row of ``docs`` (``doc``); without links a document is its own component."""
+    joined = connected_components(links)
+    return docs.select("doc").join(joined, F.col("doc") == F.col("node"), "left").select(
+        F.col("doc").alias("node"), F.coalesce("component", "doc").alias("component")
+    )
+
+
+def with_components(signed: DataFrame, sets_of: DataFrame, names: DataFrame, key: str) -> DataFrame:
+    """``<key>, n_shingles, component_id, kept`` of every signed document, from the names of one document for each set."""
+    group = sets_of.select("set_id", "doc").join(names, F.col("doc") == F.col("node"), "left")
+    group = group.select(F.col("set_id").alias("_set"), F.coalesce("component", "doc").alias("component_id"))
+    return signed.join(group, F.col("set_id") == F.col("_set"), "left").select(
+        F.col("doc").alias(key), "n_shingles", F.coalesce("component_id", "doc").alias("component_id"),
+        F.coalesce(F.col("doc") == F.col("component_id"), F.lit(True)).alias("kept"),
+    )
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id") -> DataFrame:
@@ -232,17 +259,6 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80, ke
     pairs = pairs.select(F.least("doc", "leader").alias("a"), F.greatest("doc", "leader").alias("b")).distinct()
     links = saved(confirmed(pairs, sets, percent), "links")
 
-    def named(found: DataFrame) -> DataFrame:
-        joined = connected_components(found)
-        return met.select("doc").join(joined, F.col("doc") == F.col("node"), "left").select(
-            F.col("doc").alias("node"), F.coalesce("component", "doc").alias("component")
-        )
-
-    placed = filed.join(named(links), F.col("doc") == F.col("node")).select("bucket", "doc", "component")
-    names = named(links.union(saved(remaining_links(placed, sets, percent), "links")))
-    group = sets_of.select("set_id", "doc").join(names, F.col("doc") == F.col("node"), "left")
-    group = group.select(F.col("set_id").alias("_set"), F.coalesce("component", "doc").alias("component_id"))
-    return signed.join(group, F.col("set_id") == F.col("_set"), "left").select(
-        F.col("doc").alias(key), "n_shingles", F.coalesce("component_id", "doc").alias("component_id"),
-        F.coalesce(F.col("doc") == F.col("component_id"), F.lit(True)).alias("kept"),
-    )
+    placed = filed.join(named(met, links), F.col("doc") == F.col("node")).select("bucket", "doc", "component")
+    names = named(met, links.union(saved(remaining_links(placed, sets, percent), "links")))
+    return with_components(signed, sets_of, names, key)

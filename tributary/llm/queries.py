@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import language, mixing, near_duplicates, packing, repeated_passages, rule_ensemble, toxicity, vector_search
+from tributary.llm import language, mixing, near_duplicates, packing, repeated_passages, rule_ensemble, source_divergence, toxicity, vector_search
 from tributary.llm.common import held_out, saved
+from tributary.llm.hard_negatives import hard_negatives
+from tributary.llm.signature_trees import jaccard_components
 from tributary.llm.url_rules import SPAM_WORDS, host_rule, judge_urls, word_rule
 from tributary.llm.voting_rules import filter_by_votes
 from tributary.sources.tables import read_table
@@ -103,3 +105,24 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document's place in an order that holds the target weights of the sources."""
     mixed = mixing.mix_sources(read_table(spark, base, "documents").select("doc_id", "source", "text"))
     return mixed.select("doc_id", "source", "block", "release", "deadline", "slot", "place")
+
+
+def diverging_sources(spark: SparkSession, base: str) -> DataFrame:
+    """How far every source's word use lies from the other sources of its language, and the 50 terms that set it apart."""
+    return source_divergence.source_divergence(read_table(spark, base, "documents"))
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """For every fiftieth vector and its five best matches of the same label, three vectors of other labels that score a little less.
+
+    Every seventh vector is given the next label, as a stand-in for mislabelled rows.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    codes = vector_search.quantized(F.col("embedding"))
+    vectors = read_table(spark, base, "embeddings").select("vec_id", label.alias("label"), codes.alias("codes"))
+    return hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def jaccard_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's component by three-word shingles at a similarity of 0.9."""
+    return jaccard_components(read_table(spark, base, "documents"))

@@ -164,22 +164,14 @@ def linkable(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return placed.join(near.select("doc"), "doc", "left_semi")
 
 
-def across_components(placed: DataFrame, sets: DataFrame, percent: int, block_rows: int = 4096, other_rows: int = 1024) -> DataFrame:
-    """``bucket, block, doc, component, shingles``: groups in which all documents of one bucket and different components meet.
-
-    ``placed`` is ``bucket, doc, component``. The largest component of a bucket
-    is dealt over blocks, and so are the documents outside it. Every block of
-    these meets every other block of the bucket in a group of its own, so no
-    group grows with the bucket. Where the outside fills several blocks,
-    documents that cannot have a link are left out first.
+def dealt_blocks(placed: DataFrame, main: DataFrame) -> DataFrame:
+    """The rows of ``placed`` (``bucket, doc, component``) in groups (``bucket, block``) where all documents of different components meet.
+
+    The largest component of a bucket is dealt over blocks, and so are the
+    documents outside it (see ``mixed_buckets``). Every block of these meets
+    every other block of the bucket in a group of its own, so no group grows
+    with the bucket.
     """
-    placed = saved(placed, "placed")
-    main = saved(mixed_buckets(placed, block_rows, other_rows), "mixed-buckets")
-    crowded = main.where("other_blocks > 1").select("bucket")
-    if not crowded.isEmpty():
-        left = saved(linkable(placed.join(crowded, "bucket", "left_semi"), sets, percent), "linkable")
-        placed = placed.join(main.where("other_blocks = 1").select("bucket"), "bucket", "left_semi").unionByName(left.select(*placed.columns))
-        main = mixed_buckets(placed, block_rows, other_rows)
 
     def all_of(column: str, group: Callable[[Column], Column]) -> Column:
         return F.transform(F.sequence(F.lit(0), F.col(column) - 1), group)
@@ -191,10 +183,9 @@ def across_components(placed: DataFrame, sets: DataFrame, percent: int, block_ro
         all_of("other_blocks", lambda k: F.struct(F.least(own, k).alias("one"), (-1 - F.greatest(own, k)).alias("two"))), lambda g: g["one"] != -1 - g["two"]
     )
     from_main = all_of("other_blocks", lambda k: F.struct(k.alias("one"), own.alias("two")))
-    dealt = placed.join(main, "bucket").select(
-        "bucket", "doc", "component", F.explode(F.when(F.col("component") == F.col("main"), from_main).otherwise(F.concat(to_main, to_others))).alias("block")
+    return placed.join(main, "bucket").select(
+        *placed.columns, F.explode(F.when(F.col("component") == F.col("main"), from_main).otherwise(F.concat(to_main, to_others))).alias("block")
     )
-    return dealt.join(sets, "doc").select("bucket", "block", "doc", "component", "shingles")
 
 
 def compared(groups: DataFrame, compare: Callable[[np.ndarray, Sequence[np.ndarray], int], list[tuple[int, int]]], percent: int) -> DataFrame:
@@ -206,12 +197,25 @@ def compared(groups: DataFrame, compare: Callable[[np.ndarray, Sequence[np.ndarr
         found = compare(rows["component"].to_numpy(), np.split(values, ends[:-1]), percent)
         return pa.table({c: pa.array([docs[f[i]] for f in found], pa.int64()) for i, c in enumerate("ab")})
 
-    return groups.groupBy("bucket", "block").applyInArrow(links, "a long, b long")
+    held = groups.select("bucket", "block", "doc", "component", "shingles")
+    return held.groupBy("bucket", "block").applyInArrow(links, "a long, b long")
 
 
 def remaining_links(placed: DataFrame, sets: DataFrame, percent: int, block_rows: int = 4096, other_rows: int = 1024) -> DataFrame:
-    """Links ``a, b`` between documents of one bucket and different components (``bucket, doc, component``), by comparing all such pairs."""
-    return compared(across_components(placed, sets, percent, block_rows, other_rows), links_between, percent)
+    """Links ``a, b`` between documents of one bucket and different components, by comparing all such pairs.
+
+    ``placed`` is ``bucket, doc, component``. Where the documents outside a
+    bucket's largest component fill several blocks, those that cannot have a
+    link are left out first.
+    """
+    placed = saved(placed, "placed")
+    main = saved(mixed_buckets(placed, block_rows, other_rows), "mixed-buckets")
+    crowded = main.where("other_blocks > 1").select("bucket")
+    if not crowded.isEmpty():
+        left = saved(linkable(placed.join(crowded, "bucket", "left_semi"), sets, percent), "linkable")
+        placed = placed.join(main.where("other_blocks = 1").select("bucket"), "bucket", "left_semi").unionByName(left.select(*placed.columns))
+        main = mixed_buckets(placed, block_rows, other_rows)
+    return compared(dealt_blocks(placed, main).join(sets, "doc"), links_between, percent)
 
 
 def named(docs: DataFrame, links: DataFrame) -> DataFrame:

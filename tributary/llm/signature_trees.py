@@ -13,14 +13,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.common import saved
-from tributary.llm.near_duplicates import across_components, compared, named, shingle_sets, signatures, with_components
+from tributary.llm.near_duplicates import compared, dealt_blocks, mixed_buckets, named, shingle_sets, signatures, with_components
 
-#: With 20 permutations, a pair at a similarity of 0.9 never meets once in 10 ** 14 times.
-PERMUTATIONS, FIRST = 20, 3
+#: With 17 permutations, a pair at a similarity of 0.9 never meets once in 10 ** 12 times.
+PERMUTATIONS, FIRST = 17, 3
 _DRAWN = np.random.default_rng(31).integers(0, 2**63, (2, PERMUTATIONS), np.uint64)
 _FACTORS, _SHIFTS = (_DRAWN[0] << np.uint64(1)) | np.uint64(1), _DRAWN[1]
 
@@ -125,6 +126,29 @@ def tree_links(components: np.ndarray, sets: Sequence[np.ndarray], percent: int)
     return found
 
 
+def first_meetings(groups: DataFrame) -> DataFrame:
+    """The rows of ``groups`` whose document meets one of another component there and in no earlier permutation.
+
+    ``groups`` is ``bucket, block, permutation, doc, component, bands``; the
+    bands name a document's buckets in all permutations. So each pair is
+    compared once, and full sets go only where they are needed.
+    """
+
+    def needed(rows: pa.Table) -> pa.Table:
+        bands = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)[:, : rows["permutation"][0].as_py()]
+        components = rows["component"].to_numpy()
+        keep = np.zeros(len(rows), bool)
+        for i in range(0, len(rows), 256):
+            new = components[i : i + 256, None] != components
+            for column in bands.T:
+                new &= column[i : i + 256, None] != column
+            keep[i : i + 256] = new.any(axis=1)
+        return rows.select(["bucket", "block", "doc", "component"]).filter(pa.array(keep))
+
+    schema = groups.select("bucket", "block", "doc", "component").schema
+    return groups.groupBy("bucket", "block").applyInArrow(needed, schema)
+
+
 def jaccard_components(docs: DataFrame, width: int = 3, percent: int = 90, key: str = "doc_id", block_rows: int = 1024) -> DataFrame:
     """``<key>, n_shingles, component_id`` for every document; ids are integers.
 
@@ -135,16 +159,16 @@ def jaccard_components(docs: DataFrame, width: int = 3, percent: int = 90, key:
     the trees, and repeated rows of an id count once. An empty table gives no rows.
 
     Groups of a few permutations come first. A large group is dealt over trees
-    that all hold its first document. The groups of all permutations follow
-    where they still hold several components, which then are compared completely.
+    that all hold its first document. The other groups follow where they still
+    hold several components, for the documents that have not met before.
     """
     signed = saved(signatures(docs, width, key, smallest_pairs), "signatures")
     sets_of = signed.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc").alias("doc"), F.first("bands").alias("bands"))
     filed = sets_of.where("doc is not null").select("doc", F.posexplode("bands").alias("permutation", "bucket"))
     shared = filed.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc").alias("leader")).where("size > 1")
     filed = saved(filed.join(shared, "bucket"), "buckets")
-    met = saved(filed.select("doc").distinct(), "met")
-    texts = docs.select(F.col(key).cast("long").alias("doc"), "text").join(met, "doc")
+    met = saved(sets_of.select("doc", "bands").join(filed.select("doc").distinct(), "doc"), "met")
+    texts = docs.select(F.col(key).cast("long").alias("doc"), "text").join(met.select("doc"), "doc")
     sets = saved(shingle_sets(texts, width).dropDuplicates(["doc"]), "shingle-sets")
 
     blocks = F.ceil(F.col("size") / block_rows).cast("int")
@@ -152,6 +176,9 @@ def jaccard_components(docs: DataFrame, width: int = 3, percent: int = 90, key:
     groups = filed.where(F.col("permutation") < FIRST).select("bucket", "doc", F.col("doc").alias("component"), F.explode(block).alias("block"))
     links = saved(compared(groups.join(sets, "doc"), tree_links, percent), "links")
 
-    placed = filed.join(named(met, links), F.col("doc") == F.col("node")).select("bucket", "doc", "component")
-    more = saved(compared(across_components(placed, sets, percent, block_rows, block_rows // 2), tree_links, percent), "links")
+    open_groups = filed.where((F.col("permutation") >= FIRST) | (F.col("size") > block_rows))
+    placed = open_groups.join(named(met, links), F.col("doc") == F.col("node")).select("bucket", "permutation", "doc", "component")
+    placed = saved(placed, "placed")
+    met_again = dealt_blocks(placed, mixed_buckets(placed, block_rows, block_rows // 2)).join(met, "doc")
+    more = saved(compared(first_meetings(met_again).join(sets, "doc"), tree_links, percent), "links")
     return with_components(signed, sets_of, named(met, links.union(more)), key).drop("kept")

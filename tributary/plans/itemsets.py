@@ -12,20 +12,15 @@ Rules of counting (kept from the mined reports this replaces):
   rule, ``S`` without its largest item implies that item, with confidence
   ``(f(S) / n) / (f(antecedent) / n)``.
 
-How it runs. Mining is level-wise (Agrawal and Srikant, VLDB 1994), but
-support is not counted by testing every candidate against every basket.
-Instead the job keeps *occurrences*: one ``(basket, itemset)`` row for every
-frequent itemset a basket holds. Level k+1 joins each occurrence to the
-candidates that extend its itemset (keyed by the candidate's first k items),
-checks that the basket holds the added item with a semi-join on
-``(basket, item)``, and counts the survivors per itemset with a map-side
-partial aggregate. Only candidate extensions are ever generated (after
-pruning, far fewer than all extensions at the deeper levels), and no join is
-keyed on the basket alone: the extension join is keyed on the itemset and
-the check on ``(basket, item)``, so the work of a basket holding a large
-share of the rows spreads across tasks instead of landing in one. Each level
-is cut from its lineage with a reliable checkpoint. Only level sizes reach
-the driver.
+How it runs. Mining is level-wise (Agrawal and Srikant, VLDB 1994) over
+vertical lists (Zaki, TKDE 2000): every frequent itemset has the list of its
+baskets, as one bitmap for each chunk of up to 32,768 numbered baskets. A
+candidate's list is the intersection of the lists of the two itemsets it was
+generated from, so its count needs neither the baskets nor its other items
+again, and a basket of any size is one bit. Pairs are counted before that from
+the baskets themselves, so only pairs that occur cost anything. Pruned
+candidates are counted only on request. Counts are checkpointed reliably at
+every level; only level sizes reach the driver.
 """
 
 from __future__ import annotations
@@ -34,7 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -107,16 +102,59 @@ def _item_rows(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("item").isNotNull()).select("basket_id", F.col("item").cast("int").alias("item"))
 
 
+def basket_places(items: DataFrame, baskets: int, chunk_baskets: int = 16_384) -> DataFrame:
+    """``chunk, place, item`` of distinct ``(basket_id, item)`` rows: every basket gets a place of its own in a chunk.
+
+    Baskets are dealt over chunks by hash and numbered there, so no task sees
+    more than some ``chunk_baskets`` of them. A chunk that gets more than a
+    bitmap's 32,768 places continues in another one.
+    """
+    chunks = max(1, -(-baskets // chunk_baskets))
+    dealt = items.distinct().withColumn("_chunk", F.pmod(F.xxhash64("basket_id"), F.lit(chunks)))
+    number = (F.dense_rank().over(Window.partitionBy("_chunk").orderBy("basket_id")) - 1).cast("long")
+    return dealt.withColumn("_number", number).select(
+        (F.col("_chunk") + chunks * F.floor(F.col("_number") / 32_768)).alias("chunk"), (F.col("_number") % 32_768).alias("place"), "item"
+    )
+
+
+def basket_lists(places: DataFrame) -> DataFrame:
+    """``items, chunk, list``: the baskets of every single item, as bitmaps."""
+    lists = places.groupBy("item", "chunk").agg(F.bitmap_construct_agg("place").alias("list"))
+    return lists.select(F.array("item").alias("items"), "chunk", "list")
+
+
+def intersected_lists(candidates: DataFrame, lists: DataFrame) -> DataFrame:
+    """``items, chunk, list`` of every candidate, from the lists of the two itemsets that it joins.
+
+    These agree in all but the last item: one lacks the candidate's last item, the other the last but one.
+    """
+    head = F.slice("items", 1, F.size("items") - 2)
+    parents = F.array(F.concat(head, F.slice("items", -2, 1)), F.concat(head, F.slice("items", -1, 1)))
+    parts = candidates.select(F.col("items").alias("_items"), F.explode(parents).alias("items"))
+    met = parts.join(lists, "items").groupBy("_items", "chunk").agg(F.bitmap_and_agg("list").alias("list"), F.count(F.lit(1)).alias("_parents"))
+    return met.where("_parents = 2").select(F.col("_items").alias("items"), "chunk", "list")
+
+
+def occurring_pairs(places: DataFrame) -> DataFrame:
+    """``items, frequency`` of every pair of items that some basket holds."""
+    a, b = places.alias("a"), places.alias("b")
+    together = a.join(b, ["chunk", "place"]).where(F.col("a.item") < F.col("b.item"))
+    counts = together.groupBy(F.col("a.item").alias("_a"), F.col("b.item").alias("_b")).agg(F.count(F.lit(1)).alias("frequency"))
+    return counts.select(F.array("_a", "_b").alias("items"), "frequency")
+
+
 def mine(
     lines: DataFrame,
     support: float = 0.05,
     max_size: int | None = None,
     distinct_items: bool = False,
+    count_pruned: bool = False,
 ) -> MiningResult:
     """All frequent itemsets up to ``max_size`` items (no limit by default),
     with the candidates of every level and their basket counts.
 
     ``distinct_items`` counts single items by basket instead of by row.
+    Pruned candidates have a count only with ``count_pruned``, else null.
     Empty input gives no itemsets.
     """
     spark = lines.sparkSession
@@ -130,60 +168,40 @@ def mine(
         return MiningResult(empty_sets, empty_cands, n, threshold)
 
     single_source = items.distinct() if distinct_items else items
-    singles = (
-        single_source.groupBy("item").agg(F.count(F.lit(1)).alias("frequency"))
-        .where(F.col("frequency") >= F.lit(threshold))
-    )
-    level_sets = singles.select(
-        F.array("item").alias("items"), "frequency", F.lit(1).alias("level")
-    ).checkpoint(eager=True)
-
-    # Distinct (basket, item) rows of frequent items: the membership table
-    # every level's check reads, keyed on both columns.
-    frequent_items = singles.select("item")
-    pairs = items.join(broadcast_if_small(frequent_items), "item", "left_semi").distinct().checkpoint(eager=True)
-    occurrences = pairs.select("basket_id", F.array("item").alias("items"))
-
-    all_sets = [level_sets]
-    all_cands = []
+    singles = single_source.groupBy("item").agg(F.count(F.lit(1)).alias("frequency")).where(F.col("frequency") >= F.lit(threshold))
+    level_sets = singles.select(F.array("item").alias("items"), "frequency", F.lit(1).alias("level")).checkpoint(eager=True)
+    itemsets, candidates = level_sets, empty_cands
+    if max_size == 1 or level_sets.isEmpty():
+        return MiningResult(itemsets, candidates, n, threshold)
+
+    frequent_items = level_sets.select(F.element_at("items", 1).alias("item"))
+    places = basket_places(items.join(broadcast_if_small(frequent_items), "item", "left_semi"), n).checkpoint(eager=True)
+    # Lists are only cached: what a lost executor held is intersected again from the places.
+    lists = basket_lists(places)
     level = 1
-    while (max_size is None or level < max_size) and not level_sets.isEmpty():
-        # Candidates derive from the last checkpoint in a few small steps, so
-        # they are only cached: a lost copy is recomputed from that checkpoint.
-        # No candidates means an empty next level, which ends the loop above.
-        cands = prune_candidates(generate_candidates(level_sets), level_sets).persist()
-        # Each occurrence meets only the candidates that extend its itemset;
-        # the basket must then hold the candidate's last item.
-        extensions = cands.select(
-            F.slice("items", 1, F.col("level") - 1).alias("prefix"),
-            F.element_at("items", -1).alias("item"),
-            "items",
-        )
-        tests = occurrences.withColumnRenamed("items", "prefix").join(broadcast_if_small(extensions), "prefix")
-        # Candidate occurrences, stored once: counted here and, once the
-        # frequent ones are known, kept as the next level's occurrences.
-        wanted = (
-            tests.join(pairs, ["basket_id", "item"], "left_semi").select("basket_id", "items").checkpoint(eager=True)
-        )
-        counts = wanted.groupBy("items").agg(F.count(F.lit(1)).alias("frequency"))
-        counted = cands.join(counts, "items", "left").select(
-            "items", "level", "kept", F.coalesce("frequency", F.lit(0)).alias("frequency")
+    while (max_size is None or level < max_size) and (level == 1 or not level_sets.isEmpty()):
+        generated = generate_candidates(level_sets)
+        held = None
+        if level == 1:
+            found, counts = generated.withColumn("kept", F.lit(True)), occurring_pairs(places)
+        else:
+            found = prune_candidates(generated, level_sets).persist()
+            if level == 2:
+                lists = intersected_lists(level_sets, lists)
+            held = intersected_lists(found if count_pruned else found.where("kept"), lists).persist()
+            counts = held.groupBy("items").agg(F.sum(F.bitmap_count("list")).alias("frequency"))
+        frequency = F.coalesce("frequency", F.lit(0))
+        counted = found.join(counts, "items", "left").select(
+            "items", "level", "kept", (frequency if count_pruned else F.when(F.col("kept"), frequency)).alias("frequency")
         ).checkpoint(eager=True)
-        cands.unpersist()
-        all_cands.append(counted)
+        if held is not None:
+            found.unpersist()
+            lists.unpersist()
+            lists = held
         level += 1
-        level_sets = counted.where(F.col("kept") & (F.col("frequency") >= F.lit(threshold))).select(
-            "items", "frequency", F.lit(level).alias("level")
-        )
-        all_sets.append(level_sets)
-        occurrences = wanted.join(broadcast_if_small(level_sets.select("items")), "items", "left_semi")
-
-    itemsets = all_sets[0]
-    for part in all_sets[1:]:
-        itemsets = itemsets.unionByName(part)
-    candidates = empty_cands
-    for part in all_cands:
-        candidates = candidates.unionByName(part)
+        level_sets = counted.where(F.col("kept") & (F.col("frequency") >= F.lit(threshold))).select("items", "frequency", F.lit(level).alias("level"))
+        itemsets, candidates = itemsets.unionByName(level_sets), candidates.unionByName(counted)
+    lists.unpersist()
     return MiningResult(itemsets, candidates, n, threshold)
 
 
@@ -227,7 +245,7 @@ def candidate_pruning(spark: SparkSession, base: str, support: float = 0.05) ->
 
 def candidate_frequencies(spark: SparkSession, base: str, support: float = 0.05) -> DataFrame:
     """Basket counts of every generated candidate, zero included."""
-    return mine(_baskets(spark, base), support).candidates.select("items", "level", "frequency")
+    return mine(_baskets(spark, base), support, count_pruned=True).candidates.select("items", "level", "frequency")
 
 
 # ---------------------------------------------------------------------------

@@ -11,7 +11,7 @@ from tributary.operators import joins as J
 from tributary.operators import ordering as O
 from tributary.operators import partitioning as P
 from tributary.operators import udfs as U
-from tributary.operators.iteration import iterate_delta
+from tributary.operators.iteration import DeltaLog, iterate_delta
 
 
 def test_zip_with_index_is_consecutive(spark):
@@ -69,6 +69,13 @@ def test_containment_join(spark):
     assert got == [([1, 2], 1), ([1, 2], 2), ([2, 5], 2)]
 
 
+def test_containment_join_reads_only_baskets_with_the_rarest_item(spark):
+    rows = [(b, i) for b in range(200) for i in (1, 2)] + [(7, 3), (8, 3), (9, 4)]
+    baskets = spark.createDataFrame(rows, "basket_id long, item int")
+    sets = spark.createDataFrame([([1, 2, 3],), ([1, 2, 3],), ([3, 3],), ([1, 9],), ([1, None],), ([],)], "items array<int>")
+    assert rows_of(J.containment_join(sets, baskets)) == [([1, 2, 3], 7), ([1, 2, 3], 8), ([3, 3], 7), ([3, 3], 8)]
+
+
 def test_iterate_delta_reaches_fixpoint(spark):
     edges = spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 4), (5, 6)], "src long, dst long")
     start = spark.createDataFrame([(1, 0)], "vertex long, hops int")
@@ -80,6 +87,34 @@ def test_iterate_delta_reaches_fixpoint(spark):
     assert rows_of(iterate_delta(start, start, ["vertex"], step, 10)) == [(1, 0), (2, 1), (3, 2), (4, 3)]
 
 
+def test_a_long_path_is_followed_to_its_end_with_small_writes(spark, monkeypatch):
+    edges = spark.range(1, 60).selectExpr("id AS src", "id + 1 AS dst")
+    start = spark.createDataFrame([(1, 0)], "vertex long, hops int")
+    written = []
+    latest = DeltaLog._latest
+
+    def counted(self, runs):
+        written.append(sum(n for _, n in runs))
+        return latest(self, runs)
+
+    def step(frontier, reached, round_no):
+        return frontier.join(edges, frontier.vertex == edges.src).select(F.col("dst").alias("vertex"), F.lit(round_no).alias("hops"))
+
+    monkeypatch.setattr(DeltaLog, "current", lambda self: latest(self, self.runs))  # reading is not writing
+    monkeypatch.setattr(DeltaLog, "_latest", counted)
+    got = rows_of(iterate_delta(start, start, ["vertex"], step))
+    assert got == [(i + 1, i) for i in range(60)]
+    assert sum(written) < 60 * 8  # rewriting the whole set each round would take 1,800 rows
+
+
+def test_later_rows_replace_earlier_ones_of_their_key(spark):
+    log = DeltaLog(spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k long, v string"), ["k"])
+    assert log.append(spark.createDataFrame([(2, "B")], "k long, v string")) == 1
+    assert log.append(spark.createDataFrame([(2, None), (None, "C"), (3, "d")], "k long, v string")) == 3
+    assert log.append(spark.createDataFrame([], "k long, v string")) == 0
+    assert rows_of(log.current()) == [(1, "a"), (2, None), (3, "d"), (None, "C")]
+
+
 def test_partitioning(spark):
     df = spark.range(0, 100).select((F.col("id") % 5).alias("k"))
     placed = P.partition_by_hash(df, ["k"], 3).withColumn("p", F.spark_partition_id())
@@ -144,3 +179,57 @@ def test_aggregate_in_parts_merges_states_of_several_tasks(spark):
     ).collect()
     assert {r.k: r.n for r in totals} == {"a": 500, "b": 1, None: 2}
     assert next(r.tasks for r in totals if r.k == "a") == 5
+
+
+def test_group_reduce_with_more_keys_than_a_task_holds(spark):
+    df = spark.range(0, 900, 1, 3).select((F.col("id") % 50).alias("k"), F.lit(1).cast("long").alias("n"))
+    add = lambda a, b: {"k": a["k"], "n": a["n"] + b["n"]}
+    assert rows_of(A.group_reduce(df, ["k"], add, "k long, n long", held_groups=7)) == [(k, 18) for k in range(50)]
+
+
+def test_reduce_group_all_merges_a_few_results_at_a_time(spark):
+    def total(pdf: pd.DataFrame) -> pd.DataFrame:
+        assert len(pdf) <= 300, "a task was given more results than it may hold"
+        return pd.DataFrame({"n": [pdf["n"].sum()]})
+
+    def last(pdf: pd.DataFrame) -> pd.DataFrame:
+        assert len(pdf) <= 4
+        return total(pdf)
+
+    df = spark.range(0, 4000, 1, 16).select(F.lit(1).cast("long").alias("n"))
+    assert rows_of(A.reduce_group_all(df, last, "n long", combine=total, fan_in=4)) == [(4000,)]
+    assert A.reduce_group_all(df.where("n = 2"), last, "n long", combine=total).count() == 0
+
+
+def test_a_function_reads_named_side_tables(spark):
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "k string, v long")
+    names = spark.createDataFrame([("a", "first"), ("b", "second")], "k string, name string")
+    factors = spark.createDataFrame([(10,)], "factor long")
+
+    def label(batch: pd.DataFrame, sides) -> pd.DataFrame:
+        name = batch["k"].map(sides["names"].set_index("k")["name"])
+        return pd.DataFrame({"name": name, "v": batch["v"] * sides["factors"]["factor"].iloc[0]})
+
+    sides = {"names": names, "factors": factors}
+    assert rows_of(U.with_side_tables(df, sides, label, "name string, v long")) == [("first", 10), ("second", 20), (None, 30)]
+    with pytest.raises(ValueError, match="join them instead"):
+        U.with_side_tables(df, sides, label, "name string, v long", most_bytes=20)
+
+
+def test_values_of_a_large_key_are_collected_in_chunks(spark):
+    df = spark.range(0, 250).selectExpr("IF(id < 230, 1, id) AS k", "CAST(id * 7 % 250 AS int) AS v")
+    got = A.collect_chunks(df, "k", "v", size=100).collect()
+    of_one = {r.chunk: r.vs for r in got if r.k == 1}
+    assert [len(of_one[i]) for i in range(3)] == [100, 100, 30]
+    assert sum((of_one[i] for i in range(3)), []) == sorted(i * 7 % 250 for i in range(230))
+    assert len(got) == 23 and all(r.chunk == 0 for r in got if r.k != 1)
+
+
+def test_rebalanced_partitions_grow_with_the_data(spark):
+    def parts(rows: int) -> int:
+        df = spark.range(0, rows, 1, 1).select(F.xxhash64("id").alias("v"), F.xxhash64("id", F.lit(1)).alias("w"))
+        return len(P.rebalance(df).groupBy(F.spark_partition_id()).agg(F.max("v"), F.max("w")).collect())
+
+    assert parts(1000) == 1 < parts(600_000)
+    df = spark.range(400_000)
+    assert P.partitions_for(df, 150_000) == 3 and P.partitions_for(df.where("id < 0"), 10) == 1

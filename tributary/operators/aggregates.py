@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.operators.ordering import zip_with_index
+
 SUM, MIN, MAX = "sum", "min", "max"
 _AGGS = {SUM: F.sum, MIN: F.min, MAX: F.max}
 
@@ -79,39 +81,51 @@ def max_by(df: DataFrame, field: str, ties: Sequence[Column] = ()) -> DataFrame:
     return df.orderBy(F.desc(field), *ties).limit(1)
 
 
+def collect_chunks(df: DataFrame, key: str, value: str, size: int = 1000) -> DataFrame:
+    """``<key>, chunk, <value>s``: the sorted values of every key, in lists of ``size`` numbered from 0.
+
+    The rows get one total order, so the values of a key spread over tasks
+    however many they are, and no list grows with its key.
+    """
+    placed = zip_with_index(df.select(key, value), "_at", [F.col(key), F.col(value)])
+    first = placed.groupBy(F.col(key).alias("_key")).agg(F.min("_at").alias("_first"))
+    chunk = F.floor((F.col("_at") - F.col("_first")) / size)
+    numbered = placed.join(first, F.col(key).eqNullSafe(F.col("_key"))).withColumn("chunk", chunk)
+    return numbered.groupBy(key, "chunk").agg(F.array_sort(F.collect_list(value)).alias(f"{value}s"))
+
+
 def group_reduce(
-    df: DataFrame, keys: Sequence[str], fn: Callable[[dict, dict], dict], schema: T.StructType | str
+    df: DataFrame, keys: Sequence[str], fn: Callable[[dict, dict], dict], schema: T.StructType | str, held_groups: int = 100_000
 ) -> DataFrame:
     """Fold each group pairwise with a Python reducer ``fn(a, b) -> row``.
 
-    Two phases, like a combiner: every partition first folds its own rows per
-    key, then the partial results are shuffled by key and folded again. A
-    key holding a third of the data therefore reaches the final task as one
-    partial row per partition.
+    Two phases, like a combiner: every task first folds its own rows per key,
+    then the partial rows are shuffled by key and folded again as they arrive.
+    A task that holds ``held_groups`` keys passes their partial rows on and
+    starts anew, so memory does not grow with the number of keys, and a key
+    with a third of the data is shuffled as a few rows per task.
     """
     key_list = list(keys)
 
-    def fold_frame(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for _, group in pdf.groupby(key_list, sort=False, dropna=False):
-            rows = group.to_dict("records")
-            out.append(_fold(fn, rows))
-        return pd.DataFrame(out, columns=pdf.columns)
-
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # One accumulator per key seen in this partition; batches stream through.
+    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict = {}
-        columns = None
         for pdf in batches:
-            columns = pdf.columns
             for row in pdf.to_dict("records"):
-                k = tuple(row[c] for c in key_list)
-                acc[k] = row if k not in acc else fn(acc[k], row)
+                k = tuple(None if pd.isna(row[c]) else row[c] for c in key_list)
+                acc[k] = fn(acc[k], row) if k in acc else row
+                if len(acc) >= held_groups:
+                    yield pd.DataFrame(list(acc.values()), columns=pdf.columns)
+                    acc = {}
         if acc:
-            yield pd.DataFrame(list(acc.values()), columns=columns)
+            yield pd.DataFrame(list(acc.values()), columns=pdf.columns)
 
-    partial = df.mapInPandas(per_partition, schema)
-    return partial.groupBy(*key_list).applyInPandas(fold_frame, schema)
+    def per_group(_key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        folded = None
+        for pdf in batches:
+            folded = _fold(fn, pdf.to_dict("records") if folded is None else [folded, *pdf.to_dict("records")])
+        yield pd.DataFrame([folded], columns=pdf.columns)
+
+    return df.mapInPandas(per_task, schema).groupBy(*key_list).applyInPandas(per_group, schema)
 
 
 def global_reduce(df: DataFrame, fn: Callable[[dict, dict], dict], schema: T.StructType | str) -> DataFrame:
@@ -170,23 +184,34 @@ def reduce_group_all(
     fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: T.StructType | str,
     combine: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
+    fan_in: int = 1024,
 ) -> DataFrame:
-    """The whole frame as one group. With ``combine``, partitions pre-reduce
-    in parallel and only their partial results meet in the final task;
-    without it the whole frame is one task by definition."""
-    source = df
-    if combine is not None:
+    """The whole frame as one group; without ``combine`` it is one task by definition.
 
-        def pre(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for pdf in batches:
-                if len(pdf):
-                    yield combine(pdf)
+    With ``combine``, every task reduces its rows to one partial result as it
+    reads, ``fan_in`` such results are merged at a time, and only the merged
+    ones meet in the last task. So no task holds more than ``fan_in`` results
+    for up to ``fan_in`` squared tasks.
+    """
 
-        source = df.mapInPandas(pre, df.schema)
+    def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for pdf in batches:
+            if len(pdf):
+                held = combine(pdf if held is None else pd.concat([held, combine(pdf)], ignore_index=True))
+        if held is not None:
+            yield held
+
+    def merged_group(_key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from merged(pdf[names] for pdf in batches)
 
     def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = list(batches)
+        frames = [pdf for pdf in batches if len(pdf)]
         if frames:
             yield fn(pd.concat(frames, ignore_index=True))
 
+    source, names = df, df.columns
+    if combine is not None:
+        parts = df.mapInPandas(merged, df.schema).withColumn("_group", F.floor(F.spark_partition_id() / fan_in))
+        source = parts.groupBy("_group").applyInPandas(merged_group, df.schema)
     return source.repartition(1).mapInPandas(final, schema)

@@ -204,20 +204,21 @@ def containment_join(
 ) -> DataFrame:
     """Pairs ``(set, basket)`` where the basket holds every item of the set.
 
-    Relational division instead of per-basket arrays: each set item is
-    equi-joined to the (basket, item) rows holding it, matches are counted
-    per (set, basket) with a map-side partial aggregate, and a pair qualifies
-    when the count equals the set size. No basket is ever gathered whole, so
-    a huge basket spreads over many tasks. ``baskets`` is long: one
-    ``(basket_id, item)`` row per item; repeats do not matter.
+    Sets are indexed by their rarest item, so a basket meets only sets it may
+    hold. Those pairs are then checked item by item against the (basket, item)
+    rows, and qualify when all distinct items match. No basket is ever gathered
+    whole, so a huge one spreads over many tasks. ``baskets`` is long: one
+    ``(basket_id, item)`` row per item; repeats do not matter. A repeated set
+    counts once; an empty set, or one with a null, is in no basket.
     """
-    distinct_items = baskets.select(basket_key, item_col).where(F.col(item_col).isNotNull()).distinct()
-    members = sets.select(
-        F.col(set_col).alias("_set"), F.size(set_col).alias("_size"), F.explode(F.array_distinct(set_col)).alias("_item")
-    )
-    matches = members.join(distinct_items, members["_item"] == distinct_items[item_col])
-    counted = matches.groupBy("_set", "_size", basket_key).agg(F.count(F.lit(1)).alias("_hits"))
-    return counted.where(F.col("_hits") == F.col("_size")).select(F.col("_set").alias(set_col), basket_key)
+    held = baskets.select(F.col(basket_key).alias("_basket"), F.col(item_col).alias("_item")).where("_item is not null").distinct()
+    members = sets.select(F.col(set_col).alias("_set")).distinct().select("_set", F.explode(F.array_distinct("_set")).alias("_item"))
+    known = members.join(held.groupBy("_item").count(), "_item", "left")
+    index = known.groupBy("_set").agg(F.min_by("_item", F.struct(F.coalesce("count", F.lit(0)), "_item")).alias("_item"))
+    possible = index.join(held, "_item").select("_set", "_basket", F.explode(F.array_distinct("_set")).alias("_item"))
+    found = possible.join(held, ["_basket", "_item"]).groupBy("_set", "_basket").agg(F.count(F.lit(1)).alias("_hits"))
+    whole = F.col("_hits") == F.size(F.array_distinct("_set"))
+    return found.where(whole).select(F.col("_set").alias(set_col), F.col("_basket").alias(basket_key))
 
 
 def co_group(

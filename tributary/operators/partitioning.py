@@ -23,9 +23,18 @@ def partition_by_hash(df: DataFrame, keys: Sequence[str], num_partitions: int |
 
 
 def rebalance(df: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Spread rows evenly over partitions (round robin), removing skew."""
-    n = num_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n)
+    """Spread rows evenly over partitions, removing skew.
+
+    Without a number, the partitions get the session's advisory size
+    (``spark.sql.adaptive.advisoryPartitionSizeInBytes``), so there are more of
+    them where there is more data.
+    """
+    return df.repartition(num_partitions) if num_partitions else df.hint("rebalance")
+
+
+def partitions_for(df: DataFrame, rows_per_partition: int) -> int:
+    """How many partitions hold the rows of ``df`` at ``rows_per_partition`` each (at least one)."""
+    return max(1, -(-df.count() // rows_per_partition))
 
 
 def set_parallelism(df: DataFrame, n: int) -> DataFrame:

@@ -8,18 +8,22 @@ through pickled tuples.
 * ``aggregate_in_parts``: the same from partial results that are merged, for groups of any size.
 * ``co_group``: see ``tributary.operators.joins.co_group_apply``.
 * ``with_context``: per-task setup, side data and the partition number.
+* ``with_side_tables``: small named tables that the function reads in every task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.session import checkpoint_root
+
 
 def scalar(fn: Callable[..., pd.Series], return_type: T.DataType | str) -> Callable[..., Column]:
     """A vectorized scalar function: ``fn`` maps pandas Series to a Series."""
@@ -112,3 +116,39 @@ def with_context(
             yield fn(batch, state, partition)
 
     return df.mapInPandas(run, schema)
+
+
+def arrow_bytes(df: DataFrame) -> int:
+    """The size of the rows of ``df`` in memory, measured in the tasks that hold them."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_arrays([pa.array([sum(b.nbytes for b in batches)], pa.int64())], ["bytes"])
+
+    return df.mapInArrow(measure, "bytes long").agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+
+
+def with_side_tables(
+    df: DataFrame,
+    sides: Mapping[str, DataFrame],
+    fn: Callable[[pd.DataFrame, Mapping[str, pd.DataFrame]], pd.DataFrame],
+    schema: T.StructType | str,
+    most_bytes: int = 64 << 20,
+) -> DataFrame:
+    """Run ``fn(batch, tables)`` over the batches of ``df``; ``tables`` has every side table whole, by its name.
+
+    Side tables are computed once, measured, and then sent once to each
+    executor. If together they take more than ``most_bytes``, nothing is
+    collected and a ``ValueError`` names their sizes: such tables belong in a join.
+    """
+    checkpoint_root(df.sparkSession)
+    held = {name: side.checkpoint(eager=True) for name, side in sides.items()}
+    sizes = {name: arrow_bytes(side) for name, side in held.items()}
+    if sum(sizes.values()) > most_bytes:
+        raise ValueError(f"side tables take {sizes} bytes, more than {most_bytes} together; join them instead")
+    shared = df.sparkSession.sparkContext.broadcast({name: side.toPandas() for name, side in held.items()})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield fn(batch, shared.value)
+
+    return df.mapInPandas(run, schema)

@@ -10,7 +10,7 @@ compared with a total order), as noted in its docstring.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -370,16 +370,18 @@ WHERE EXISTS (SELECT 1 FROM line_records l WHERE l.l_orderkey = o.o_orderkey)
 """
 
 
-def baskets_with_popular_pairs(spark: SparkSession, base: str, min_baskets: int = 20) -> DataFrame:
-    """``containment_join``: baskets holding each item pair bought together in at
-    least ``min_baskets`` baskets."""
+def baskets_with_popular_pairs(spark: SparkSession, base: str, share: float = 0.02) -> DataFrame:
+    """``containment_join``: baskets holding each item pair that at least a
+    ``share`` of all baskets hold. Items in fewer baskets are left out first."""
     baskets = read_table(spark, base, "basket_lines")
     items = baskets.where(F.col("item").isNotNull()).select("basket_id", "item").distinct()
-    a, b = items.alias("a"), items.alias("b")
+    least = F.lit(share * items.select("basket_id").distinct().count())
+    common = items.join(items.groupBy("item").count().where(F.col("count") >= least).select("item"), "item")
+    a, b = common.alias("a"), common.alias("b")
     pairs = (
         a.join(b, "basket_id").where(F.col("a.item") < F.col("b.item"))
         .groupBy(F.array("a.item", "b.item").alias("items")).agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_baskets).select("items")
+        .where(F.col("n") >= least).select("items")
     )
     held = J.containment_join(pairs, baskets)
     return held.select(item_list(F.col("items")).alias("items"), "basket_id")
@@ -388,7 +390,7 @@ def baskets_with_popular_pairs(spark: SparkSession, base: str, min_baskets: int
 BASKETS_WITH_POPULAR_PAIRS_SQL = """
 WITH p AS (SELECT DISTINCT basket_id, item FROM basket_lines WHERE item IS NOT NULL),
      pairs AS (SELECT a.item AS i, b.item AS j FROM p a JOIN p b ON a.basket_id = b.basket_id AND a.item < b.item
-               GROUP BY 1, 2 HAVING COUNT(*) >= 20)
+               GROUP BY 1, 2 HAVING COUNT(*) >= 0.02 * (SELECT COUNT(DISTINCT basket_id) FROM p))
 SELECT '[' || pairs.i || ', ' || pairs.j || ']' AS items, a.basket_id
 FROM pairs JOIN p a ON a.item = pairs.i JOIN p b ON b.basket_id = a.basket_id AND b.item = pairs.j
 """
@@ -654,7 +656,7 @@ def _disorder(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def partition_sort_check(spark: SparkSession, base: str) -> DataFrame:
     """``sort_partition``: rows and out-of-order neighbours (0) after sorting each partition by price."""
-    lines = P.rebalance(_lines(spark, base).select("l_extendedprice"), 4)
+    lines = P.rebalance(_lines(spark, base).select("l_extendedprice"))
     sorted_parts = O.sort_partition(lines, "l_extendedprice")
     per_part = sorted_parts.mapInPandas(_disorder, "rows long, out_of_order long")
     return per_part.agg(F.sum("rows").alias("rows"), F.sum("out_of_order").alias("out_of_order"))
@@ -693,7 +695,7 @@ UNION ALL SELECT o_orderkey, o_orderstatus FROM order_records WHERE o_orderstatu
 
 def key_placement(spark: SparkSession, base: str) -> DataFrame:
     """``partition_by_hash``: per order key, its rows and the number of partitions holding them (1)."""
-    parts = P.partition_by_hash(_lines(spark, base).select("l_orderkey"), ["l_orderkey"], 6)
+    parts = P.partition_by_hash(_lines(spark, base).select("l_orderkey"), ["l_orderkey"])
     placed = parts.withColumn("_partition", F.spark_partition_id())
     return placed.groupBy("l_orderkey").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("_partition").alias("partitions")
@@ -703,54 +705,74 @@ def key_placement(spark: SparkSession, base: str) -> DataFrame:
 KEY_PLACEMENT_SQL = "SELECT l_orderkey, COUNT(*) AS rows, 1 AS partitions FROM line_records GROUP BY 1"
 
 
-def _size_summary(df: DataFrame, balanced_slack: float | None) -> DataFrame:
-    counts = P.count_per_partition(df)
-    summary = counts.agg(
-        F.count(F.lit(1)).alias("partitions"), F.sum("count").alias("rows"), F.min("count").alias("lo"), F.max("count").alias("hi")
-    )
-    if balanced_slack is None:
-        return summary.select("partitions", "rows")
-    return summary.select("partitions", "rows", (F.col("hi") - F.col("lo") <= F.lit(balanced_slack)).alias("balanced"))
+def rebalanced_lines(spark: SparkSession, base: str) -> DataFrame:
+    """``rebalance``: rows and total quantity, summed per partition, and whether
+    no partition has more than twice the average number of rows.
 
+    The number of partitions follows from the size of the data."""
+    lines = P.rebalance(_lines(spark, base).select("l_quantity"))
+    parts = lines.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("count"), F.sum("l_quantity").alias("sum"))
+    return parts.agg(F.sum("count").alias("rows"), F.sum("sum").alias("quantity"), (F.max("count") <= 2 * F.avg("count")).alias("balanced"))
 
-def rebalanced_lines(spark: SparkSession, base: str) -> DataFrame:
-    """``rebalance``: partitions, rows, and whether partition sizes differ by at most one."""
-    return _size_summary(P.rebalance(_lines(spark, base).select("l_orderkey"), 8), 1)
+
+REBALANCED_LINES_SQL = "SELECT COUNT(*) AS rows, SUM(l_quantity) AS quantity, true AS balanced FROM line_records"
+
+
+def _partitions_and_rows(df: DataFrame) -> DataFrame:
+    return P.count_per_partition(df).agg(F.count(F.lit(1)).alias("partitions"), F.sum("count").alias("rows"))
 
 
-REBALANCED_LINES_SQL = "SELECT 8 AS partitions, COUNT(*) AS rows, true AS balanced FROM line_records"
+def narrowed_lines(spark: SparkSession, base: str, rows_per_partition: int = 50_000) -> DataFrame:
+    """``set_parallelism``: the line items on one partition for each
+    ``rows_per_partition`` of them; partitions and rows."""
+    lines = _lines(spark, base).select("l_orderkey")
+    return _partitions_and_rows(P.set_parallelism(lines, P.partitions_for(lines, rows_per_partition)))
 
 
-def narrowed_lines(spark: SparkSession, base: str) -> DataFrame:
-    """``set_parallelism``: the line items on three partitions; partitions and rows."""
-    wide = P.rebalance(_lines(spark, base).select("l_orderkey"), 8)
-    return _size_summary(P.set_parallelism(wide, 3), None)
+NARROWED_LINES_SQL = "SELECT CAST(ceil(COUNT(*) / 50000) AS BIGINT) AS partitions, COUNT(*) AS rows FROM line_records"
 
 
-NARROWED_LINES_SQL = "SELECT 3 AS partitions, COUNT(*) AS rows FROM line_records"
+def partition_counts(spark: SparkSession, base: str, rows_per_partition: int = 1_000) -> DataFrame:
+    """``count_per_partition``: the orders by hash on a partition for about each
+    ``rows_per_partition`` of them; the number reported, empty ones included, and their total."""
+    orders = _orders(spark, base).select("o_orderkey")
+    return _partitions_and_rows(P.partition_by_hash(orders, ["o_orderkey"], P.partitions_for(orders, rows_per_partition)))
 
 
-def partition_counts(spark: SparkSession, base: str) -> DataFrame:
-    """``count_per_partition``: over 16 hash partitions of the orders (some
-    may be empty), the number of partitions reported and their total."""
-    parts = P.partition_by_hash(_orders(spark, base).select("o_orderkey"), ["o_orderkey"], 16)
-    return _size_summary(parts, None)
+PARTITION_COUNTS_SQL = "SELECT CAST(ceil(COUNT(*) / 1000) AS BIGINT) AS partitions, COUNT(*) AS rows FROM order_records"
 
 
-PARTITION_COUNTS_SQL = "SELECT 16 AS partitions, COUNT(*) AS rows FROM order_records"
+def _above_averages(lines: pd.DataFrame, sides: Mapping[str, pd.DataFrame]) -> pd.DataFrame:
+    """Lines of a batch per return flag, and how many cost more than the average of their flag and of their ship mode."""
+    for key, name in (("l_returnflag", "flags"), ("l_shipmode", "modes")):
+        average = lines[key].map(sides[name].set_index(key)["average"])
+        lines[name] = (lines["l_extendedprice"] > average).astype("int64")
+    lines["lines"] = 1
+    return lines.groupby("l_returnflag", as_index=False)[["lines", "flags", "modes"]].sum()
 
 
-def lines_above_flag_average(spark: SparkSession, base: str) -> DataFrame:
-    """``broadcast_set``: every line compared with its return flag's average
-    price; the averages (one row per flag) reach every task as a broadcast
-    side once their measured size is under the threshold."""
-    lines = _lines(spark, base).select("l_returnflag", "l_extendedprice")
-    averages = lines.groupBy("l_returnflag").agg(F.avg("l_extendedprice").alias("flag_avg"))
-    joined = lines.join(J.broadcast_if_small(averages), "l_returnflag")
-    return joined.groupBy("l_returnflag").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum((F.col("l_extendedprice") > F.col("flag_avg")).cast("int")).cast("bigint").alias("above"),
+def lines_above_averages(spark: SparkSession, base: str) -> DataFrame:
+    """``broadcast_set``: per return flag, the lines that cost more than the
+    average of their flag, and of their ship mode. One function reads both
+    tables of averages in every task."""
+    lines = _lines(spark, base).select("l_returnflag", "l_shipmode", "l_extendedprice")
+    average = lambda key: lines.groupBy(key).agg(F.avg("l_extendedprice").alias("average"))
+    counted = U.with_side_tables(
+        lines, {"flags": average("l_returnflag"), "modes": average("l_shipmode")}, _above_averages,
+        "l_returnflag string, lines long, flags long, modes long",
     )
+    return counted.groupBy("l_returnflag").agg(
+        F.sum("lines").alias("lines"), F.sum("flags").alias("above_flag"), F.sum("modes").alias("above_mode")
+    )
+
+
+LINES_ABOVE_AVERAGES_SQL = """
+WITH f AS (SELECT l_returnflag, AVG(l_extendedprice) AS average FROM line_records GROUP BY 1),
+     m AS (SELECT l_shipmode, AVG(l_extendedprice) AS average FROM line_records GROUP BY 1)
+SELECT l.l_returnflag, COUNT(*) AS lines, COUNT(*) FILTER (l_extendedprice > f.average) AS above_flag,
+       COUNT(*) FILTER (l_extendedprice > m.average) AS above_mode
+FROM line_records l JOIN f USING (l_returnflag) JOIN m USING (l_shipmode) GROUP BY 1
+"""
 
 
 def hop_distances(spark: SparkSession, base: str) -> DataFrame:
@@ -845,12 +867,13 @@ FROM basket_lines WHERE item IS NOT NULL GROUP BY item
 
 
 def basket_item_lists(spark: SparkSession, base: str) -> DataFrame:
-    """``array_functions``: per basket, distinct items sorted, their count, the
-    first two, and the list without its largest item."""
-    baskets = read_table(spark, base, "basket_lines").where(F.col("item").isNotNull())
-    lists = baskets.groupBy("basket_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
+    """``array_functions``: distinct items of every basket in sorted lists of at
+    most 1,000; their count, the first two, and each list without its largest item."""
+    items = read_table(spark, base, "basket_lines").where(F.col("item").isNotNull()).select("basket_id", "item").distinct()
+    lists = agg.collect_chunks(items, "basket_id", "item")
     return lists.select(
         "basket_id",
+        "chunk",
         F.size("items").alias("size"),
         item_list(F.col("items")).alias("items"),
         item_list(F.slice("items", 1, 2)).alias("first_two"),
@@ -859,8 +882,10 @@ def basket_item_lists(spark: SparkSession, base: str) -> DataFrame:
 
 
 BASKET_ITEM_LISTS_SQL = """
-WITH l AS (SELECT basket_id, list_sort(list(DISTINCT item)) AS items FROM basket_lines WHERE item IS NOT NULL GROUP BY 1)
-SELECT basket_id, CAST(len(items) AS INTEGER) AS size,
+WITH d AS (SELECT DISTINCT basket_id, item FROM basket_lines WHERE item IS NOT NULL),
+     n AS (SELECT *, (ROW_NUMBER() OVER (PARTITION BY basket_id ORDER BY item) - 1) // 1000 AS chunk FROM d),
+     l AS (SELECT basket_id, chunk, list_sort(list(item)) AS items FROM n GROUP BY 1, 2)
+SELECT basket_id, chunk, CAST(len(items) AS INTEGER) AS size,
        '[' || array_to_string(items, ', ') || ']' AS items,
        '[' || array_to_string(items[1:2], ', ') || ']' AS first_two,
        '[' || array_to_string(items[1:len(items) - 1], ', ') || ']' AS without_last

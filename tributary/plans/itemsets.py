@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.format import item_list
+from tributary.operators.aggregates import collect_chunks
 from tributary.operators.joins import broadcast_if_small
 from tributary.session import checkpoint_root
 from tributary.sources.tables import read_table
@@ -399,14 +400,15 @@ def approx_frequent_itemsets(
 
 
 def baskets(spark: SparkSession, base: str) -> DataFrame:
-    """Item list of every basket, sorted, repeated items kept (null items left out)."""
-    lines = _item_rows(_baskets(spark, base))
-    return lines.groupBy("basket_id").agg(item_list(F.array_sort(F.collect_list("item"))).alias("items"))
+    """The items of every basket in sorted lists of at most 1,000, numbered from 0; repeated items are kept, null items left out."""
+    lists = collect_chunks(_item_rows(_baskets(spark, base)), "basket_id", "item")
+    return lists.select("basket_id", "chunk", item_list("items").alias("items"))
 
 
 BASKETS_SQL = """
-SELECT basket_id, '[' || array_to_string(list_sort(list(item)), ', ') || ']' AS items
-FROM basket_lines WHERE item IS NOT NULL GROUP BY basket_id
+WITH n AS (SELECT basket_id, item, (ROW_NUMBER() OVER (PARTITION BY basket_id ORDER BY item) - 1) // 1000 AS chunk
+           FROM basket_lines WHERE item IS NOT NULL)
+SELECT basket_id, chunk, '[' || array_to_string(list_sort(list(item)), ', ') || ']' AS items FROM n GROUP BY 1, 2
 """
 
 

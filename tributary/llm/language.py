@@ -19,17 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-WORD = re.compile(r"[^\W\d_]+")
+#: Letters in a row. Longer runs, as in scripts without spaces, are several words.
+LETTERS = 24
+WORD = re.compile(rf"[^\W\d_]{{1,{LETTERS}}}")
 BUCKETS = 1 << 16
 #: Words of one chain. Longer texts are several chains, so memory does not grow with a text.
 CHAIN = 64
 
 
-def word_features(word: str, most: int = 14) -> list[int]:
-    """Hashed features of a lower-case word: itself, affixes of up to three letters, and inner trigrams."""
-    padded = f"^{word[:40]}$"
+def word_features(word: str, most: int = LETTERS + 7) -> list[int]:
+    """Hashed features of a lower-case word: itself, affixes of up to three letters, and all its trigrams."""
+    padded = f"^{word}$"
     names = ["=" + word, *("<" + word[:n] for n in (1, 2, 3)), *(">" + word[-n:] for n in (1, 2, 3))]
-    names += [padded[i : i + 3] for i in range(len(padded) - 2)][: most - len(names)]
+    names += [padded[i : i + 3] for i in range(len(padded) - 2)]
     found = [zlib.crc32(n.encode()) % BUCKETS for n in names]
     return found + [BUCKETS] * (most - len(found))
 
@@ -128,7 +130,7 @@ def training_spans(docs: DataFrame, label: str = "lang", per_label: int = 1500,
         return []
     rates = F.create_map(*[F.lit(x) for r in counts for x in (r[label], min(1.0, per_label / r["count"]))])
     drawn = F.pmod(F.xxhash64(key, F.lit("training")), F.lit(1 << 52)) / F.lit(float(1 << 52))
-    found = F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"))
+    found = F.regexp_extract_all(F.lower("text"), F.lit(rf"(\p{{L}}{{1,{LETTERS}}})"))
     start = F.pmod(F.xxhash64(key), F.greatest(F.size("_words") - words, F.lit(0)) + 1).cast("int") + 1
     spans = rows.where(drawn < rates[F.col(label)]).select(key, label, found.alias("_words")).where(F.size("_words") > 0)
     chosen = spans.select(key, label, F.slice("_words", start, F.lit(words)).alias("_span")).dropDuplicates([key, label])

@@ -20,7 +20,7 @@ TOKEN = "[a-z0-9]+"
 
 @dataclass(frozen=True)
 class Rule:
-    """``pattern`` is searched in ``<host>\\n<path>``; the longest matching ``name`` of the highest ``rank`` wins."""
+    """``pattern`` is searched in ``<host>\\n<path>\\n<rest>``; the longest matching ``name`` of the highest ``rank`` wins."""
 
     name: str
     verdict: str
@@ -31,7 +31,7 @@ class Rule:
 
 def host_rule(host: str, path: str, verdict: str) -> Rule:
     """A rule for a host, its subdomains, and the paths that start with ``path``."""
-    pattern = rf"(^|\.){re.escape(host)}\n{re.escape(path)}"
+    pattern = rf"^([^\n]*\.)?{re.escape(host)}\n{re.escape(path)}"
     return Rule(host + path, verdict, pattern, tuple(re.findall(TOKEN, host.lower())), rank=1)
 
 
@@ -58,21 +58,30 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def rest_of(url: Column) -> Column:
+    """The query string and fragment with their ``?`` or ``#``; else empty."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^?#]*(.*)$", 1), F.lit(""))
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", default: str = "allow") -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``rank`` and ``verdict`` to every row of ``pages``.
 
     ``rule`` is null and ``verdict`` is ``default`` where no rule matches. Null
     URLs and URLs without ``://`` have an empty host and path. Equal URLs are
     judged once; rows are never merged. Columns of ``pages`` with the names
-    added here are replaced.
+    added here are replaced. An empty table gives no rows. A rule needs a
+    literal of ASCII letters or digits to be filed under.
     """
+    unfiled = [r.name for r in rules if not r.tokens]
+    if unfiled:
+        raise ValueError(f"rules without a literal of ASCII letters or digits: {unfiled}")
     spark = pages.sparkSession
     schema = "rule string, verdict string, pattern string, rank int, rule_id int, token string"
     rows = [(r.name, r.verdict, r.pattern, r.rank, i, t) for i, r in enumerate(rules) for t in set(r.tokens)]
     wanted = spark.createDataFrame(rows, schema)
     urls = (
         pages.select(F.col(url).alias("_url")).where(F.col("_url").isNotNull()).distinct()
-        .select("_url", F.concat_ws("\n", host_of(F.col("_url")), path_of(F.col("_url"))).alias("_place"))
+        .select("_url", F.concat_ws("\n", host_of(F.col("_url")), path_of(F.col("_url")), rest_of(F.col("_url"))).alias("_place"))
     )
     tokens = urls.select("_url", "_place", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("_place"), F.lit(f"({TOKEN})")))).alias("token"))
     # How many URLs hold each token that a rule could be filed under.

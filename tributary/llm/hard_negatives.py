@@ -87,6 +87,12 @@ def _against_blocks(anchors: DataFrame, rows: DataFrame, k: int, same_label: boo
     return found.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") <= k).drop("_rank")
 
 
+def percent_of(score: Column, percent: int) -> Column:
+    """``floor(percent * score / 100)`` of an integer, without a product that could overflow."""
+    rest = F.pmod(score, F.lit(100))
+    return percent * F.call_function("div", score - rest, F.lit(100)) + F.call_function("div", percent * rest, F.lit(100))
+
+
 def hard_negatives(
     vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 3, low: int = 50, high: int = 95,
     key: str = "vec_id", label: str = "label", codes: str = "codes", block_rows: int = 8192, anchor_rows: int = 2048,
@@ -106,9 +112,8 @@ def hard_negatives(
     anchors = rows.where("_asks").drop("_asks")
     anywhere = F.array(F.lit(2**63 - 1))
     near = _against_blocks(anchors.withColumn("limits", anywhere), rows, positives, True, block_rows, anchor_rows)
-    percent = high * F.col("score")
-    upper = F.call_function("div", percent - F.pmod(percent, F.lit(100)), F.lit(100))
-    pairs = saved(near.select("anchor", F.col("id").alias("positive"), F.col("score").alias("own"), upper.alias("upper")), "positives")
+    limits = (percent_of(F.col("score"), high).alias("upper"), (-percent_of(-F.col("score"), low)).alias("lower"))
+    pairs = saved(near.select("anchor", F.col("id").alias("positive"), F.col("score").alias("own"), *limits), "positives")
     windows = pairs.groupBy("anchor").agg(F.sort_array(F.collect_set("upper"), asc=False).alias("limits"))
     limited = saved(anchors.join(windows, F.col("_id") == F.col("anchor")).drop("anchor"), "windows")
     slots = _against_blocks(limited, rows, negatives, False, block_rows, anchor_rows)
@@ -117,7 +122,7 @@ def hard_negatives(
     ranked = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("down"), "id")))
     merged = slots.groupBy(F.col("anchor").alias("_anchor")).agg(ranked.alias("found"))
     first = F.slice(F.filter("found", lambda x: -x["down"] <= F.col("upper")), 1, negatives)
-    inside = F.filter(first, lambda x: -100 * x["down"] >= low * F.col("own"))
+    inside = F.filter(first, lambda x: -x["down"] >= F.col("lower"))
     return pairs.join(merged, F.col("anchor") == F.col("_anchor")).select("anchor", "positive", "own", F.posexplode(inside).alias("at", "it")).select(
         F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), (F.col("at") + 1).alias("rank"), F.col("it.id").alias("negative_id"),
         F.col("own").alias("positive_score"), (-F.col("it.down")).alias("negative_score"),

@@ -16,6 +16,7 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -180,18 +181,19 @@ def repeated_windows(suspects: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["doc", "start", "window"])
 
     windows = saved(suspects.where(F.exists("at", lambda p: p["common"])).mapInArrow(cut, "doc long, start long, window binary"), "windows")
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
+    # Saved, so that the join is between plain shuffles and a very common passage can be split over tasks.
+    twice = saved(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
     return windows.join(twice, "window").select("doc", "start", (F.col("start") + length).alias("end")).distinct()
 
 
 def repeated_spans(
     docs: DataFrame, length: int = 400, anchors_per_task: int = 20_000, most_merged: int = 50_000
 ) -> tuple[DataFrame, DataFrame]:
-    """``doc, text`` of the documents that may hold repeated passages, and ``doc, spans`` with the passages in them.
+    """The rows of ``docs`` with ``at``, which is null where no passage can repeat, and ``doc, spans`` with the repeated passages.
 
     Spans are sorted ``[start, end)`` byte ranges that may overlap. ``docs`` has
-    an integer column ``doc`` and ``text``; rows with an equal ``doc`` have
-    equal texts and repeat each other. Anchors that occur more than
+    an integer column ``doc``, ``text`` and any others but ``at``; rows with an
+    equal ``doc`` have equal texts and repeat each other. Anchors that occur more than
     ``most_merged`` times are left to ``repeated_windows``.
     """
 
@@ -202,9 +204,10 @@ def repeated_spans(
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(place), pa.array(gram.view(np.int64))], ["doc", "place", "gram"])
 
     found = saved(docs.select("doc", "text").mapInArrow(find, "doc long, place long, gram long"), "anchors")
-    twice = found.groupBy("gram").count().where("count > 1").select("gram", (F.col("count") > most_merged).alias("common"))
+    twice = saved(found.groupBy("gram").count().where("count > 1").select("gram", (F.col("count") > most_merged).alias("common")), "repeated-anchors")
     at = found.join(twice, "gram").groupBy("doc").agg(F.collect_set(F.struct("place", "gram", "common")).alias("at"))
-    suspects = saved(docs.join(at, "doc").select("doc", "text", "at"), "suspects")
+    texts = saved(docs.join(at, "doc", "left"), "texts")
+    suspects = texts.where("at is not null").select("doc", "text", "at")
     common = F.size(F.filter("at", lambda p: p["common"]))
     total, many = suspects.agg(*[F.coalesce(F.sum(n), F.lit(0)) for n in (F.size("at"), common)]).first()
     buckets = max(1, -(-(total - many) // anchors_per_task))
@@ -242,7 +245,7 @@ def repeated_spans(
     parts = runs.groupBy("bucket").applyInArrow(merge, "doc long, start long, end long")
     if many:
         parts = parts.union(repeated_windows(suspects, length))
-    return suspects.select("doc", "text"), parts.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    return texts, parts.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
 def _cut_out(text: bytes, ranges: Sequence[tuple[int, int]]) -> tuple[bytes, int]:
@@ -256,35 +259,31 @@ def _cut_out(text: bytes, ranges: Sequence[tuple[int, int]]) -> tuple[bytes, int
     return b"".join([*kept, text[at:]]), runs
 
 
+def _without_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    rows = []
+    for text, ranges in zip(texts, spans, strict=True):
+        whole = text.encode("utf-8", "surrogatepass")
+        kept, runs = _cut_out(whole, [(r["start"], r["end"]) for r in (ranges if ranges is not None else [])])
+        rows.append((len(whole) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
+    return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept_sha256", "kept_text"])
+
+
 def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
     """``<key>, n_bytes, n_removed, n_spans, kept_sha256, kept_text`` and the columns ``keep`` of every document.
 
     Removed is every byte covered by ``length`` bytes that also start at
-    another place, in the same document or another one. ``kept_text`` is null
-    where nothing was removed; a character cut in half is left out of it. Null
-    texts are empty. Every row is a document of its own, also where ids repeat.
+    another place, in the same document or another one. ``kept_text`` is what
+    remains, without a character that was cut in half. Null texts count as
+    empty and stay null. Every row is a document of its own, also where ids
+    repeat. An empty table gives no rows.
     """
-    one = docs.select(F.xxhash64(key, "text").alias("_doc"), key, "text", *[c for c in keep if c not in (key, "text")])
-    suspects, spans = repeated_spans(one.where("text is not null").select(F.col("_doc").alias("doc"), "text"), length)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _chunks(batches):
-            out = []
-            for doc, text, ranges in rows:
-                kept, runs = _cut_out(text, [(r["start"], r["end"]) for r in ranges])
-                out.append((doc, len(text) - len(kept), runs, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
-            columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays(columns, ["_cut", "n_removed", "n_spans", "_kept", "kept_text"])
-
-    shortened = suspects.dropDuplicates(["doc"]).join(spans, "doc").select("doc", "text", "spans").mapInArrow(
-        cut, "_cut long, n_removed long, n_spans long, _kept string, kept_text string"
-    )
+    rows = docs.select(F.xxhash64(key, "text").alias("doc"), "text", F.struct(F.col(key).alias("_key"), *keep).alias("row"))
+    texts, spans = repeated_spans(rows, length)
+    columns = [F.col("row._key").alias(key), *[F.col("row")[c].alias(c) for c in keep]]
     body = F.coalesce("text", F.lit(""))
-    whole = one.select(
-        "_doc", key, *keep, F.octet_length(body).cast("long").alias("n_bytes"), F.sha2(body.cast("binary"), 256).alias("_sha")
-    )
-    return whole.join(shortened, F.col("_doc") == F.col("_cut"), "left").select(
-        key, *keep, "n_bytes", F.coalesce("n_removed", F.lit(0)).alias("n_removed"),
-        F.coalesce("n_spans", F.lit(0)).alias("n_spans"), F.coalesce("_kept", "_sha").alias("kept_sha256"), "kept_text",
-    )
+    size, none = F.octet_length(body).cast("long").alias("n_bytes"), F.lit(0).cast("long")
+    whole = [none.alias("n_removed"), none.alias("n_spans"), F.sha2(body.cast("binary"), 256).alias("kept_sha256"), F.col("text").alias("kept_text")]
+    suspects = texts.where("at is not null").join(spans, "doc", "left")
+    without_spans = F.pandas_udf(_without_spans, "n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    cut = suspects.select(*columns, size, without_spans("text", "spans").alias("_left")).select("*", "_left.*").drop("_left")
+    return texts.where("at is null").select(*columns, size, *whole).union(cut)

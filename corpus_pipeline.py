@@ -47,9 +47,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 400 bytes that occur elsewhere; documents with nothing left go."""
-    cut = repeated_passages.without_repeats(_bundled(docs), keep=("text", "source", "_others"))
-    left = cut.where(F.coalesce(F.trim("kept_text") != "", F.lit(True)))
-    return _unbundled(left.withColumn("text", F.coalesce("kept_text", "text")), docs)
+    cut = repeated_passages.without_repeats(_bundled(docs), keep=("source", "_others"))
+    return _unbundled(cut.where("n_removed = 0 OR trim(kept_text) <> ''").withColumnRenamed("kept_text", "text"), docs)
 
 
 def in_target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

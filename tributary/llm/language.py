@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 #: Letters in a row. Longer runs, as in scripts without spaces, are several words.
 LETTERS = 24
@@ -137,7 +136,7 @@ def training_spans(docs: DataFrame, label: str = "lang", per_label: int = 1500,
     return [(r[label], r["_span"]) for r in chosen.orderBy(label, F.xxhash64(key), key).collect()]
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, *keep: str, batch_words: int = 200_000) -> DataFrame:
+def identify_language(docs: DataFrame, model: LanguageModel, *keep: str, batch_words: int = 50_000) -> DataFrame:
     """Add ``lang_pred``, ``score`` (the share of words in that language) and ``recognised`` to the columns ``keep``.
 
     ``recognised`` is how surely a word is in one known language, whichever that is, on average over
@@ -147,22 +146,21 @@ def identify_language(docs: DataFrame, model: LanguageModel, *keep: str, batch_w
     """
 
     languages = [i for i, name in enumerate(model.labels) if name != "und"] or [0]
-    read = [*keep] if "text" in keep else [*keep, "text"]
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known: dict[str, int] = {}
         table = np.zeros((0, len(model.labels)))
 
         def judge(texts: list[list[str]]) -> np.ndarray:
             """The words of each language in every text, in expectation, and last those recognised."""
             nonlocal table
-            if len(known) > 1_000_000:
+            if len(known) > 200_000:
                 known.clear()
                 table = table[:0]
             new = sorted(set().union(*texts).difference(known))
             if new:
                 known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
-                fresh = [model.word_scores(new[i : i + 50_000]) for i in range(0, len(new), 50_000)]
+                fresh = [model.word_scores(new[i : i + 10_000]) for i in range(0, len(new), 10_000)]
                 table = np.concatenate([table, *fresh])
             sizes = np.array([-(-len(t) // CHAIN) for t in texts])
             places = np.full((int(sizes.sum()), CHAIN), -1, np.int64)
@@ -172,16 +170,16 @@ def identify_language(docs: DataFrame, model: LanguageModel, *keep: str, batch_w
                 at += int(n) * CHAIN
             found = np.zeros((len(texts), len(model.labels) + 1))
             owner = np.repeat(np.arange(len(texts)), sizes)
-            for i in range(0, len(places), 4096):
-                part = places[i : i + 4096]
+            for i in range(0, len(places), 1024):
+                part = places[i : i + 1024]
                 words, _, _ = forward_backward(table[part], model.transitions, part >= 0)
                 sure = words[:, :, languages].max(axis=2).sum(axis=1)
-                np.add.at(found, owner[i : i + 4096], np.column_stack([words.sum(axis=1), sure]))
+                np.add.at(found, owner[i : i + 1024], np.column_stack([words.sum(axis=1), sure]))
             return found
 
         for batch in batches:
             texts, waiting, found = [], 0, []
-            for text in batch.column(read.index("text")):
+            for text in batch:
                 texts.append(WORD.findall((text.as_py() or "").lower()))
                 waiting += len(texts[-1])
                 if waiting > batch_words:
@@ -193,8 +191,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, *keep: str, batch_w
             names = [model.labels[i] if n else "und" for i, n in zip(votes.argmax(axis=1), total, strict=True)]
             share = np.where(total > 0, votes.max(axis=1) / np.maximum(total, 1e-9), 0.0).clip(0, 1)
             recognised = (sure[:, 0] / np.maximum(total, 1e-9)).clip(0, 1)
-            columns = [*batch.columns[: len(keep)], pa.array(names, pa.string()), pa.array(share), pa.array(recognised)]
-            yield pa.RecordBatch.from_arrays(columns, [*keep, "lang_pred", "score", "recognised"])
+            columns = [pa.array(names, pa.string()), pa.array(share), pa.array(recognised)]
+            yield pa.StructArray.from_arrays(columns, ["lang_pred", "score", "recognised"])
 
-    schema = StructType([docs.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double").add("recognised", "double")
-    return docs.select(*read).mapInArrow(predict, schema)
+    # Called non-deterministic so that no filter or field access repeats the work.
+    found = F.arrow_udf(predict, "lang_pred string, score double, recognised double").asNondeterministic()
+    return docs.select(*keep, found("text").alias("_found")).select(*keep, "_found.*")

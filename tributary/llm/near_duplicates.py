@@ -38,7 +38,7 @@ class Shingler:
 
     def __call__(self, text: str | None) -> np.ndarray:
         words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-        if len(self.known) > 1_000_000:
+        if len(self.known) > 100_000:
             self.known.clear()
         for w in set(words).difference(self.known):
             self.known[w] = int.from_bytes(hashlib.blake2b(w, digest_size=8).digest(), "little")

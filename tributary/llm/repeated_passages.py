@@ -284,6 +284,7 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", kee
     size, none = F.octet_length(body).cast("long").alias("n_bytes"), F.lit(0).cast("long")
     whole = [none.alias("n_removed"), none.alias("n_spans"), F.sha2(body.cast("binary"), 256).alias("kept_sha256"), F.col("text").alias("kept_text")]
     suspects = texts.where("at is not null").join(spans, "doc", "left")
-    without_spans = F.pandas_udf(_without_spans, "n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    # Called non-deterministic so that no filter or field access repeats the work.
+    without_spans = F.pandas_udf(_without_spans, "n_removed long, n_spans long, kept_sha256 string, kept_text string").asNondeterministic()
     cut = suspects.select(*columns, size, without_spans("text", "spans").alias("_left")).select("*", "_left.*").drop("_left")
     return texts.where("at is null").select(*columns, size, *whole).union(cut)

@@ -86,3 +86,55 @@ def test_hub_vertex_matches_brute_force(spark):
     got = [tuple(r) for r in G.enumerate_triangles(G.canonical(frame)).collect()]
     assert len(want) == 200
     assert len(got) == len(want) and set(got) == want
+
+
+def components_by_force(edges):
+    name = {v: v for e in edges for v in e}
+
+    def root(v):
+        while name[v] != v:
+            name[v] = v = name[name[v]]
+        return v
+
+    for a, b in edges:
+        low, high = sorted((root(a), root(b)))
+        name[high] = low
+    return sorted((v, root(v)) for v in name)
+
+
+def cores_by_force(edges):
+    """Peels vertices of the smallest degree, one at a time."""
+    near = collections.defaultdict(set)
+    for a, b in edges:
+        if a != b:
+            near[a].add(b)
+            near[b].add(a)
+    core, k = {}, 0
+    while near:
+        v = min(near, key=lambda x: len(near[x]))
+        k = max(k, len(near[v]))
+        core[v] = k
+        for n in near.pop(v):
+            near[n].discard(v)
+    return sorted(core.items())
+
+
+def test_components_and_cores_match_brute_force(spark, tables):
+    rng = np.random.default_rng(12)
+    chain = [(i + 1000, i + 1001) for i in range(0, 40)]
+    hub = [(5000, i) for i in range(5001, 5080)] + [(5001, 5002), (5002, 5003), (5001, 5003)]
+    dense = [(int(a), int(b)) for a, b in rng.integers(0, 60, (400, 2))]
+    edges = chain + hub + dense + [(7, 7), (9000, 9000), (1005, 1004)]
+    base = tables(graph_edges=(edges, EDGE_SCHEMA))
+    assert rows_of(G.connected_components(spark, base)) == components_by_force(edges)
+    assert rows_of(G.core_numbers(spark, base)) == cores_by_force(edges)
+    empty = tables(graph_edges=([], EDGE_SCHEMA))
+    assert G.connected_components(spark, empty).count() == G.core_numbers(spark, empty).count() == 0
+
+
+def test_components_and_cores_of_the_sample_graph(spark, data_dir):
+    for folder in ("sf0.01", "odd"):
+        base = f"{data_dir}/{folder}"
+        edges = [tuple(r) for r in spark.read.parquet(f"{base}/graph_edges.parquet").select("src", "dst").collect()]
+        assert rows_of(G.connected_components(spark, base)) == components_by_force(edges)
+        assert rows_of(G.core_numbers(spark, base)) == cores_by_force(edges)

@@ -1,4 +1,4 @@
-"""Undirected graphs: edge cleaning, degrees and triangles.
+"""Undirected graphs: edge cleaning, degrees, triangles, components and cores.
 
 Input is ``graph_edges(src, dst)``: repeated edges, both directions and
 self-loops occur. The clean graph has one edge ``{u, v}`` per distinct pair of
@@ -259,3 +259,70 @@ def graph_triads(spark: SparkSession, base: str) -> DataFrame:
 TRIADS_SQL = _ORIENTED_CTE + """
 SELECT a.src AS apex, a.dst AS lo, b.dst AS hi FROM o a JOIN o b ON a.src = b.src AND a.dst < b.dst
 """
+
+
+# ---------------------------------------------------------------------------
+# Reachability and density.
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Equal for equal sets of edges: their number, and a sum of their hashes."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
+
+
+def components_of(edges: DataFrame) -> DataFrame:
+    """``vertex, component`` of every vertex of ``edges`` (``src, dst``); a component is named by its smallest vertex.
+
+    Alternating star contraction (Kiveris et al., SoCC 2014): each round links
+    the larger neighbours of every vertex to its smallest neighbour, and then
+    the smaller ones. The edges of a component become a star around its
+    smallest vertex after a number of rounds that grows with the logarithm of
+    the graph's size, so a long chain takes few of them.
+    """
+    checkpoint_root(edges.sparkSession)
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    # Edges point from the larger vertex ``a`` to the smaller ``b``.
+    links = canonical(edges).select(F.col("v").alias("a"), F.col("u").alias("b")).checkpoint(eager=True)
+    before = None
+    while before != (now := _fingerprint(links)):
+        before = now
+        both = links.union(links.select("b", "a"))
+        nearest = both.groupBy(F.col("a").alias("at")).agg(F.least("at", F.min("b")).alias("least"))
+        large = both.join(nearest, F.col("a") == F.col("at")).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        large = large.checkpoint(eager=True)
+        smallest = large.groupBy(F.col("a").alias("at")).agg(F.min("b").alias("least"))
+        small = large.join(smallest, F.col("a") == F.col("at"))
+        ends = F.explode(F.array("a", "b")).alias("a")
+        links = small.select(ends, F.col("least").alias("b")).where("a <> b").distinct().checkpoint(eager=True)
+    return vertices.join(links, F.col("vertex") == F.col("a"), "left").select("vertex", F.coalesce("b", "vertex").alias("component"))
+
+
+def connected_components(spark: SparkSession, base: str) -> DataFrame:
+    """The smallest vertex that each vertex can reach; one without other neighbours is its own component."""
+    return components_of(read_table(spark, base, "graph_edges"))
+
+
+def core_numbers_of(clean: DataFrame) -> DataFrame:
+    """``vertex, core`` for every vertex of a clean edge list (``u, v``).
+
+    Every vertex starts with its degree as an upper limit and lowers it to the
+    largest h for which h neighbours have a limit of at least h (Montresor et
+    al., PODC 2011). What no longer changes is the core number. Neighbours are
+    counted by their limit before they are exchanged, so a hub is a few rows.
+    """
+    both = clean.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))))).checkpoint(eager=True)
+    limits = both.groupBy(F.col("u").alias("vertex")).agg(F.count(F.lit(1)).alias("core")).checkpoint(eager=True)
+    down = Window.partitionBy("u").orderBy(F.desc("core")).rowsBetween(Window.unboundedPreceding, 0)
+    while True:
+        met = both.join(limits, F.col("v") == F.col("vertex")).groupBy("u", "core").agg(F.count(F.lit(1)).alias("n"))
+        reached = met.select("u", F.least("core", F.sum("n").over(down)).alias("h")).groupBy("u").agg(F.max("h").alias("h"))
+        after = limits.join(reached, F.col("vertex") == F.col("u")).select("vertex", F.least("core", "h").alias("core"), (F.col("h") < F.col("core")).alias("moved"))
+        after = after.checkpoint(eager=True)
+        limits = after.drop("moved")
+        if after.where("moved").isEmpty():
+            return limits
+
+
+def core_numbers(spark: SparkSession, base: str) -> DataFrame:
+    """How deep every vertex lies in the densely connected core of the graph."""
+    return core_numbers_of(_clean_edges(spark, base))

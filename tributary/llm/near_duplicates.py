@@ -201,7 +201,7 @@ def compared(groups: DataFrame, compare: Callable[[np.ndarray, Sequence[np.ndarr
     return held.groupBy("bucket", "block").applyInArrow(links, "a long, b long")
 
 
-def remaining_links(placed: DataFrame, sets: DataFrame, percent: int, block_rows: int = 4096, other_rows: int = 1024) -> DataFrame:
+def remaining_links(placed: DataFrame, sets: DataFrame, percent: int, block_rows: int = 2048, other_rows: int = 1024) -> DataFrame:
     """Links ``a, b`` between documents of one bucket and different components, by comparing all such pairs.
 
     ``placed`` is ``bucket, doc, component``. Where the documents outside a

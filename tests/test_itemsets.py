@@ -160,3 +160,28 @@ def test_hot_basket_matches_brute_force(spark):
     got = {tuple(r["items"]): r["frequency"] for r in result.itemsets.collect()}
     assert result.n == n
     assert got == want
+
+
+def test_single_steps_and_reports_agree_with_the_worked_example(spark, tables):
+    base = tables(basket_lines=(_rows(SMALL), BASKET_SCHEMA))
+    generated = {(tuple(r["items"]), r.level) for r in M.candidate_generation(spark, base, 0.3).collect()}
+    assert generated == {((1, 2), 2), ((1, 3), 2), ((2, 3), 2), ((1, 2, 3), 3)}
+    counted = {tuple(r["items"]): r.frequency for r in M.support_count(spark, base, 0.3).collect()}
+    assert counted == {(1, 2): 3, (1, 3): 3, (2, 3): 3, (1, 2, 3): 2}
+    reports = M.apriori_mining(spark, base, 0.3).collect()
+    for report, written in (("itemsets", M.itemset_report), ("rules", M.rule_report)):
+        assert rows_of(written(spark, base, 0.3)) == sorted((r.line,) for r in reports if r.report == report)
+
+
+def test_pruned_candidates_are_counted_only_on_request(spark):
+    lines = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 3), (4, 1), (4, 3), (5, 1), (5, 2), (5, 3)], BASKET_SCHEMA)
+    pruned = lambda **how: [(r["items"], r.frequency) for r in M.mine(lines, 0.4, **how).candidates.where("not kept").collect()]
+    assert pruned() == [([1, 2, 3], None)]
+    assert pruned(count_pruned=True) == [([1, 2, 3], 1)]
+
+
+def test_baskets_beyond_a_bitmap_continue_in_another_chunk(spark):
+    items = spark.range(40_000).selectExpr("id AS basket_id", "1 AS item")
+    places = M.basket_places(items, 100)  # far more baskets than announced, all in one chunk
+    assert places.select("chunk", "place").distinct().count() == 40_000
+    assert places.agg({"place": "max"}).first()[0] < 32_768

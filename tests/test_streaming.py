@@ -53,3 +53,36 @@ def test_watermark_finalises_minutes_and_drops_late_records(spark, tmp_path):
         (datetime.datetime(2026, 3, 1, 10, 0), "/a", 2),
         (datetime.datetime(2026, 3, 1, 10, 30), "/b", 1),
     ]
+
+
+def test_lateness_follows_every_earlier_batch_of_the_same_run(spark, tmp_path):
+    schema = "line_id long, server string, ingest_ts timestamp, line string"
+    landing, ckpt, out = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    deliveries = [
+        [_log_row(1, 20, 30, "/a")],
+        # The watermark is 10:10:30 now: minute 10:10 is still open, even for its first seconds, and 10:09 is not.
+        [_log_row(2, 10, 5, "/a"), _log_row(3, 9, 59, "/a"), _log_row(1, 20, 30, "/a")],
+        [_log_row(4, 50, 0, "/b")],
+    ]
+    for rows in deliveries:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+    S.hits_per_minute_watermarked(S.read_log_stream(spark, landing, 1), out, ckpt).awaitTermination()
+    assert rows_of(S.finalized_minute_hits(spark, out)) == [
+        (datetime.datetime(2026, 3, 1, 10, 10), "/a", 1),
+        (datetime.datetime(2026, 3, 1, 10, 20), "/a", 1),
+    ]
+
+
+def test_running_counts_are_merged_into_one_table(spark, tmp_path):
+    schema = "line_id long, server string, ingest_ts timestamp, line string"
+    landing, ckpt, out = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    for i, url in enumerate(["/a", "/b", "/a", "/c", "/a"]):
+        spark.createDataFrame([_log_row(i, i, 0, url)], schema).coalesce(1).write.mode("append").parquet(landing)
+        S.url_count_stream(S.read_log_stream(spark, landing), out, ckpt, merge_every=2).awaitTermination()
+    assert rows_of(S.current_url_counts(spark, out)) == [("/a", 3), ("/b", 1), ("/c", 1)]
+    stored = spark.read.parquet(out)
+    merged = stored.where("content = 'table'").groupBy("batch_id").count()
+    assert rows_of(merged) == [(1, 2), (3, 3)]
+    # A table left half-written by a failed try of batch 3 does not enter the next try.
+    again = S.latest_values(spark, out, ["url"], ["hits"], merging=3)
+    assert rows_of(again) == [("/a", 3), ("/b", 1), ("/c", 1)]

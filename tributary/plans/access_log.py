@@ -411,25 +411,29 @@ def top_urls_bounded(urls: DataFrame, k: int = 20, capacity: int = 4096) -> Data
     Phase 1 builds a Misra-Gries summary per partition and merges them by url;
     phase 2 counts the best ``capacity`` candidates exactly. No other url can
     have more hits than the summaries subtracted plus the best estimate left
-    out. If the k-th candidate does not exceed that, as when no url stands out,
-    the summaries are repeated with eight times the counters.
+    out. If the k-th candidate does not exceed that, the summaries are repeated
+    once with eight times the counters. If no url stands out then either, all
+    urls are counted, spread over the cluster.
     """
     checkpoint_root(urls.sparkSession)
-    while True:
-        summaries = urls.mapInPandas(_heavy_hitter_summary(capacity), "url string, estimate long").checkpoint()
+    best = [F.desc("hits"), F.asc("url")]
+    for counters in (capacity, 8 * capacity):
+        summaries = urls.mapInPandas(_heavy_hitter_summary(counters), "url string, estimate long").checkpoint()
         merged = summaries.where("url is not null").groupBy("url").agg(F.sum("estimate").alias("estimate"))
         ranked = merged.orderBy(F.desc("estimate"), F.asc("url"))
-        left_out = ranked.offset(capacity).limit(1).collect()
+        left_out = ranked.offset(counters).limit(1).collect()
         unseen = summaries.where("url is null").agg(F.coalesce(F.sum("estimate"), F.lit(0))).first()[0]
         unseen += left_out[0]["estimate"] if left_out else 0
-        exact = urls.join(ranked.limit(capacity).select("url"), "url", "left_semi").groupBy("url").agg(
-            F.count(F.lit(1)).cast("double").alias("hits")
-        )
-        top = exact.orderBy(F.desc("hits"), F.asc("url")).limit(k).checkpoint()
+        candidates = urls.join(ranked.limit(counters).select("url"), "url", "left_semi")
+        top = _url_hits(candidates).orderBy(*best).limit(k).checkpoint()
         found = [r["hits"] for r in top.select("hits").collect()]
         if not unseen or (len(found) == k and min(found) > unseen):
-            return top.orderBy(F.desc("hits"), F.asc("url"))
-        capacity *= 8
+            return top.orderBy(*best)
+    return _url_hits(urls).orderBy(*best).limit(k)
+
+
+def _url_hits(urls: DataFrame) -> DataFrame:
+    return urls.groupBy("url").agg(F.count(F.lit(1)).cast("double").alias("hits"))
 
 
 def approx_top_urls(spark: SparkSession, base: str, k: int = 20) -> DataFrame:

@@ -7,6 +7,10 @@ that folder if the batch runs again. Together with the checkpoint of source
 offsets and state, a batch replayed after a failure or restart rewrites the
 same rows instead of adding them twice, so each output is exactly-once.
 
+Running counts are stored as the changes of every batch, and every few batches
+as the whole current table, so a reader needs the last table and the changes
+after it. Earlier folders are no longer read and may be deleted.
+
 Repeated deliveries of a record may arrive days apart, so de-duplication on
 ``line_id`` keeps one state entry per record ever seen (no watermark can
 bound it without dropping records). State goes to the RocksDB state store,
@@ -52,27 +56,54 @@ def _batch_writer(output: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _start(frame: DataFrame, output: str, checkpoint: str, mode: str, available_now: bool) -> StreamingQuery:
-    writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(
-        _batch_writer(output)
-    )
+def _table_writer(output: str, keys: list[str], merge_every: int) -> Callable[[DataFrame, int], None]:
+    """Writes changed rows, and with every ``merge_every``-th batch the whole table with its changes applied."""
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        changes.write.mode("overwrite").parquet(f"{output}/content=changes/batch_id={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            values = [c for c in changes.columns if c not in keys]
+            table = latest_values(changes.sparkSession, output, keys, values, batch_id)
+            table.write.mode("overwrite").parquet(f"{output}/content=table/batch_id={batch_id}")
+
+    return write
+
+
+def _start(
+    frame: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, mode: str, available_now: bool
+) -> StreamingQuery:
+    writer = frame.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def latest_values(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current table of an update-mode output: per key, the row of the latest batch."""
+def latest_values(
+    spark: SparkSession, output: str, keys: list[str], values: list[str], merging: int | None = None
+) -> DataFrame:
+    """The current table of running counts: the last whole table with all later changes applied.
+
+    ``merging`` names the batch whose table is about to be written; a table
+    left by an earlier try of that batch is not read.
+    """
     stored = spark.read.parquet(output)
+    whole = F.col("content") == "table"
+    if merging is not None:
+        stored = stored.where(~whole | (F.col("batch_id") < merging))
+    last = stored.where(whole).agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        stored = stored.where((whole & (F.col("batch_id") == last)) | (F.col("batch_id") > last))
     best = stored.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
     return best.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def url_count_stream(log: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def url_count_stream(
+    log: DataFrame, output: str, checkpoint: str, available_now: bool = True, merge_every: int = 20
+) -> StreamingQuery:
     """Running ``(url, hits)`` over every delivered row, as url_count counts them."""
     use_rocksdb_state(log.sparkSession)
     urls = log.select(request_url(F.col("line")).alias("url")).where(F.col("url") != "")
     counts = urls.groupBy("url").agg(F.count(F.lit(1)).alias("hits"))
-    return _start(counts, output, checkpoint, "update", available_now)
+    return _start(counts, _table_writer(output, ["url"], merge_every), checkpoint, "update", available_now)
 
 
 def current_url_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -113,13 +144,16 @@ def _parsed_records(log: DataFrame) -> DataFrame:
     return parsed.select("line_id", F.col("rec.event_ts").alias("event_ts"), F.col("rec.url").alias("url"))
 
 
-def hits_per_minute_stream(log: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def hits_per_minute_stream(
+    log: DataFrame, output: str, checkpoint: str, available_now: bool = True, merge_every: int = 20
+) -> StreamingQuery:
     """Per-minute hits per url of parsed, de-duplicated records; late records,
     however late, update their own minute."""
     use_rocksdb_state(log.sparkSession)
-    recs = _parsed_records(log.dropDuplicates(["line_id"]))
+    recs = _parsed_records(log).dropDuplicates(["line_id"])
     counts = recs.groupBy(F.window("event_ts", "1 minute").alias("w"), "url").agg(F.count(F.lit(1)).alias("hits"))
-    return _start(counts.select(F.col("w.start").alias("window_start"), "url", "hits"), output, checkpoint, "update", available_now)
+    rows = counts.select(F.col("w.start").alias("window_start"), "url", "hits")
+    return _start(rows, _table_writer(output, ["window_start", "url"], merge_every), checkpoint, "update", available_now)
 
 
 def current_minute_hits(spark: SparkSession, output: str) -> DataFrame:
@@ -129,13 +163,28 @@ def current_minute_hits(spark: SparkSession, output: str) -> DataFrame:
 def hits_per_minute_watermarked(
     log: DataFrame, output: str, checkpoint: str, lateness: str = "10 minutes", available_now: bool = True
 ) -> StreamingQuery:
-    """Per-minute hits per url, each minute written once after the watermark
-    (``lateness`` behind the latest event time seen) passes its end; records
-    later than that are dropped, and so is the state of finished minutes."""
-    use_rocksdb_state(log.sparkSession)
-    recs = _parsed_records(log).withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["line_id"])
-    counts = recs.groupBy(F.window("event_ts", "1 minute").alias("w"), "url").agg(F.count(F.lit(1)).alias("hits"))
-    return _start(counts.select(F.col("w.start").alias("window_start"), "url", "hits"), output, checkpoint, "append", available_now)
+    """Per-minute hits per url, each minute written once it is final.
+
+    The watermark lies ``lateness`` behind the latest event time of all earlier
+    batches. A minute is final when the watermark passes its end. Records of
+    final minutes are dropped, and so is the state of those minutes. A repeated
+    delivery falls into the same minute, so repeats are sought only there.
+    """
+    spark = log.sparkSession
+    use_rocksdb_state(spark)
+    minutes = _parsed_records(log).withWatermark("event_ts", lateness).select(
+        F.window("event_ts", "1 minute").alias("w"), "line_id", "url"
+    )
+    counts = minutes.dropDuplicates(["w", "line_id"]).groupBy("w", "url").agg(F.count(F.lit(1)).alias("hits"))
+    rows = counts.select(F.col("w.start").alias("window_start"), "url", "hits")
+    # With separate watermarks for each operator, late records would be judged by the watermark of one batch before.
+    separate = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(separate)
+    spark.conf.set(separate, "false")
+    try:
+        return _start(rows, _batch_writer(output), checkpoint, "append", available_now)
+    finally:
+        spark.conf.set(separate, before)
 
 
 def finalized_minute_hits(spark: SparkSession, output: str) -> DataFrame:

@@ -73,6 +73,18 @@ def test_lateness_follows_every_earlier_batch_of_the_same_run(spark, tmp_path):
     ]
 
 
+def test_watermarked_hits_keep_their_state_in_the_given_partitions(spark, tmp_path):
+    landing, ckpt, out = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "out")
+    schema = "line_id long, server string, ingest_ts timestamp, line string"
+    spark.createDataFrame([_log_row(1, 0, 5, "/a"), _log_row(2, 30, 0, "/b")], schema).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = S.hits_per_minute_watermarked(S.read_log_stream(spark, landing), out, ckpt, state_partitions=3)
+    query.awaitTermination()
+    assert {s["numShufflePartitions"] for s in query.lastProgress["stateOperators"]} == {3}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before != "3"
+    assert rows_of(S.finalized_minute_hits(spark, out)) == [(datetime.datetime(2026, 3, 1, 10, 0), "/a", 1)]
+
+
 def test_running_counts_are_merged_into_one_table(spark, tmp_path):
     schema = "line_id long, server string, ingest_ts timestamp, line string"
     landing, ckpt, out = str(tmp_path / "landing"), str(tmp_path / "ckpt"), str(tmp_path / "out")

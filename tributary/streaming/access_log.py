@@ -20,7 +20,8 @@ heap.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,17 +29,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tributary.functions.accesslog import parse_log_lines, request_url
 from tributary.plans.access_log import RECORD_COLUMNS
+from tributary.session import apply_unset
 
 RAW_LOG_SCHEMA = "line_id bigint, server string, ingest_ts timestamp, line string"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the session already chose a store."""
+    """Keep streaming state in RocksDB unless the session already chose a store.
+
+    Batches then save what they changed, not the whole store, unless the session says otherwise.
+    """
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(key, ROCKSDB_PROVIDER)
+    apply_unset(spark, {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"})
+
+
+@contextmanager
+def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Session settings for a stream that starts inside the block; the stream keeps them."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def read_log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -161,7 +180,12 @@ def current_minute_hits(spark: SparkSession, output: str) -> DataFrame:
 
 
 def hits_per_minute_watermarked(
-    log: DataFrame, output: str, checkpoint: str, lateness: str = "10 minutes", available_now: bool = True
+    log: DataFrame,
+    output: str,
+    checkpoint: str,
+    lateness: str = "10 minutes",
+    available_now: bool = True,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Per-minute hits per url, each minute written once it is final.
 
@@ -169,6 +193,10 @@ def hits_per_minute_watermarked(
     batches. A minute is final when the watermark passes its end. Records of
     final minutes are dropped, and so is the state of those minutes. A repeated
     delivery falls into the same minute, so repeats are sought only there.
+
+    Every batch opens and saves the state of all ``state_partitions`` (by default
+    the session's shuffle partitions), so a log that comes in many small batches
+    wants few. The number holds as long as the checkpoint.
     """
     spark = log.sparkSession
     use_rocksdb_state(spark)
@@ -178,13 +206,11 @@ def hits_per_minute_watermarked(
     counts = minutes.dropDuplicates(["w", "line_id"]).groupBy("w", "url").agg(F.count(F.lit(1)).alias("hits"))
     rows = counts.select(F.col("w.start").alias("window_start"), "url", "hits")
     # With separate watermarks for each operator, late records would be judged by the watermark of one batch before.
-    separate = "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = spark.conf.get(separate)
-    spark.conf.set(separate, "false")
-    try:
+    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with _settings(spark, settings):
         return _start(rows, _batch_writer(output), checkpoint, "append", available_now)
-    finally:
-        spark.conf.set(separate, before)
 
 
 def finalized_minute_hits(spark: SparkSession, output: str) -> DataFrame:

@@ -8,7 +8,8 @@ partition, then per key) wherever the reducer allows it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import inspect
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce as _fold
 
 import pandas as pd
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.operators.grouped import apply_to_groups, joined
 from tributary.operators.ordering import zip_with_index
 
 SUM, MIN, MAX = "sum", "min", "max"
@@ -163,7 +165,8 @@ def reduce_group(
     results are shuffled. A ``fn`` typed as
     ``(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]``
     receives each group as a stream of Arrow batches and never holds it
-    whole; a ``fn`` taking one frame holds its group in memory.
+    whole; a ``fn`` taking one frame holds its group in memory. Either may
+    take the key first. Small groups share batches on their way to Python and back.
     """
     source = df
     if combine is not None:
@@ -176,7 +179,16 @@ def reduce_group(
                     yield pd.concat(parts, ignore_index=True)
 
         source = df.mapInPandas(pre, df.schema)
-    return source.groupBy(*keys).applyInPandas(fn, schema)
+    signature = inspect.signature(fn)
+    streams, with_key = "Iterator" in str(signature.return_annotation), len(signature.parameters) > 1
+
+    def whole(key: tuple, parts: Iterator[list[pd.DataFrame]]) -> Iterable[pd.DataFrame]:
+        frames = (part[0] for part in parts)
+        group = frames if streams else joined(list(frames))
+        result = fn(key, group) if with_key else fn(group)
+        return result if streams else [result]
+
+    return apply_to_groups([source], keys, whole, schema)
 
 
 def reduce_group_all(

@@ -6,6 +6,7 @@ import pandas as pd
 
 from tests.conftest import rows_of
 from tributary.operators import aggregates as A
+from tributary.operators import joins as J
 
 BIG = 2**60 + 1
 
@@ -37,3 +38,14 @@ def test_a_group_streams_over_several_batches(spark):
     df = spark.range(25_000).selectExpr("CAST(id >= 24000 AS int) AS k")
     got = rows_of(A.reduce_group(df, ["k"], sizes, "k int, n long, parts long"))
     assert [r[:2] for r in got] == [(0, 24_000), (1, 1000)] and got[0][2] >= 3
+
+
+def test_co_group_pairs_both_sides_and_nulls(spark):
+    left = spark.createDataFrame([(1, BIG), (1, 2), (None, 3)], "k long, v long")
+    right = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "k long, w string")
+
+    def both(key: tuple, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"k": [key[0]], "v": [int(a["v"].sum())], "w": ["".join(b["w"])]})
+
+    got = J.co_group_apply(left, right, ["k"], both, "k long, v long, w string").collect()
+    assert set(map(tuple, got)) == {(1, BIG + 2, "a"), (2, 0, "b"), (None, 3, "c")}

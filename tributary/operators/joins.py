@@ -8,15 +8,18 @@ leaves the choice to adaptive execution.
 
 from __future__ import annotations
 
+import inspect
 import re
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.operators.grouped import apply_to_groups, joined
+
 Key = str | int | Column
 
 
@@ -259,4 +262,10 @@ def co_group_apply(
     """Arbitrary pandas code over the two groups of each key; a side without
     the key arrives as an empty frame. Each group is held in memory, so reduce
     each side per key with native aggregates first when a key can be large."""
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(fn, schema)
+    with_key = len(inspect.signature(fn).parameters) > 2
+
+    def both(key: tuple, parts: Iterator[list[pd.DataFrame]]) -> list[pd.DataFrame]:
+        groups = [joined(frames) for frames in zip(*parts, strict=True)]
+        return [fn(key, *groups) if with_key else fn(*groups)]
+
+    return apply_to_groups([left, right], keys, both, schema)

@@ -13,6 +13,9 @@ from tributary.llm.common import saved
 from tributary.llm.queries import tokenizer_file
 from tributary.sources.tables import read_table
 
+#: Bytes of a shared passage: fifty words seldom have fewer.
+PASSAGE = 200
+
 
 def _bundled(docs: DataFrame) -> DataFrame:
     """``doc_id, text, source`` and all other columns in one, where their names cannot clash with an operator's."""
@@ -46,8 +49,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_shared_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes that occur elsewhere; documents with nothing left go."""
-    cut = repeated_passages.without_repeats(_bundled(docs), keep=("source", "_others"))
+    """Cut passages of fifty words or so that occur elsewhere; documents with nothing left go."""
+    cut = repeated_passages.without_repeats(_bundled(docs), PASSAGE, keep=("source", "_others"))
     return _unbundled(cut.where("n_removed = 0 OR trim(kept_text) <> ''").withColumnRenamed("kept_text", "text"), docs)
 
 

@@ -308,3 +308,15 @@ def test_pipeline_on_odd_rows(spark, tmp_path):
         docs = stage(spark, docs, str(tmp_path))
         assert docs.columns == columns and docs.where("score <> 'x' or block <> 1 or kept <> 2").isEmpty()
     assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() >= docs.count() > 0
+
+
+def test_pipeline_cuts_a_shared_passage_of_fifty_words(spark):
+    import corpus_pipeline
+
+    # Made-up words for the test.
+    passage = " ".join(f"word{i}" for i in range(51))
+    own = [" ".join(f"{i}{name}" for i in range(80)) for name in ("red", "blue", "green!")]
+    docs = spark.createDataFrame([(0, f"{own[0]}. {passage} a", "x"), (1, f"{own[1]}? {passage} b", "x"), (2, own[2], "x")], "doc_id long, text string, source string")
+    left = {r.doc_id: r.text for r in corpus_pipeline.without_shared_passages(spark, docs, "").collect()}
+    assert len(passage) < 400 and left[2] == own[2]
+    assert all(own[i] in left[i] and "word" not in left[i] for i in (0, 1))

@@ -77,6 +77,19 @@ def test_removed_passages_match_brute_force(spark, odd_docs, no_docs):
     assert repeated_passages.without_repeats(no_docs).count() == 0
 
 
+def test_documents_that_share_over_fifty_words_are_marked(spark, tables):
+    # Made-up texts: every second one holds a passage of 51 short words, which has under 400 bytes.
+    passages = [" ".join(w[:4] for w in prose(900 + i, 51).split()) for i in range(20)]
+    texts = [prose(1000 + i, 60 + i) + (f" {passages[i // 4]}\n" if i % 2 else " ") + prose(1100 + i, 70) for i in range(80)]
+    twice = prose(1200, 60)
+    odd = [f"{twice} and {twice}", passages[0], " ".join(passages[1].split()[:15]), "", None, " \n"]
+    rows = [(i, t, None, None) for i, t in enumerate(texts + odd)]
+    got = {r.doc_id: r for r in queries.passages_removed(spark, tables(documents=(rows, DOCS))).collect()}
+    assert max(len(p) for p in passages) < 400
+    assert {i for i, r in got.items() if r.shares_passage} == {*range(1, 80, 2), 81}
+    assert all(got[i].n_removed == 0 and got[i].kept_text == texts[i] for i in range(80))
+
+
 def test_common_anchors_are_counted_and_not_merged(spark, odd_docs, monkeypatch):
     shared = prose(70, 110)
     docs = odd_docs.selectExpr("xxhash64(doc_id, text) AS doc", "text").where("text is not null").union(

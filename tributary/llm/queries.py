@@ -74,8 +74,11 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def passages_removed(spark: SparkSession, base: str) -> DataFrame:
-    """What remains of every document once passages of 400 bytes found elsewhere are removed."""
-    return repeated_passages.without_repeats(read_table(spark, base, "documents"))
+    """What remains of every document once passages of 400 bytes found elsewhere are removed.
+
+    ``shares_passage`` also marks documents with over 50 words in a row that another one holds, which may be under 400 bytes.
+    """
+    return repeated_passages.without_repeats(read_table(spark, base, "documents"), words=51)
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:

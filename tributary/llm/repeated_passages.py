@@ -7,6 +7,9 @@ front-coded runs, and loser trees merge the runs and yield the common prefix of
 neighbours; together with the common text before the anchors it gives every
 repeated passage to the byte. Around the few anchors that are too common for one
 task, the hashes of all passages are counted instead.
+
+Anchors among words, chosen in the same way, also tell which documents share a
+passage of so many words, whatever its length in bytes.
 """
 
 from __future__ import annotations
@@ -25,14 +28,16 @@ from tributary.llm.common import saved
 from tributary.llm.suffix_merge import Entry, common_prefix, front_coded, merged
 
 GRAM = 32
+WORD_GRAM = 16
 _BYTE_HASHES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64)
+_FACTOR = 0x9E3779B97F4A7C15
 
 
-def gram_hashes(data: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the ``GRAM`` bytes from each position on (fewer at the end of ``data``)."""
-    h, width = _BYTE_HASHES[data], 1
-    factor = 0x9E3779B97F4A7C15
-    while width < GRAM:
+def gram_hashes(units: np.ndarray, gram: int) -> np.ndarray:
+    """A 64-bit hash of the ``gram`` (a power of two) hashed units from each position on (fewer at the end of ``units``)."""
+    h, width = units.copy(), 1
+    factor = _FACTOR
+    while width < gram:
         h[:-width] = h[:-width] * np.uint64(factor) + h[width:]
         factor, width = factor * factor % 2**64, 2 * width
     h ^= h >> np.uint64(29)
@@ -49,21 +54,38 @@ def sliding(data: np.ndarray, width: int, best: np.ufunc, fill: int) -> np.ndarr
     return best(backward[: len(data)], forward[width - 1 : width - 1 + len(data)])
 
 
-def anchors(texts: Sequence[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of all texts, and the number of words of each text. ASCII blanks part words."""
+    data = np.frombuffer(b"".join(t + b" " for t in texts), np.uint8)
+    inside = (data != 32) & ((data < 9) | (data > 13))
+    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    if not len(starts):
+        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+    owner = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
+    letters, first = data[inside], np.cumsum(inside)[starts] - 1
+    sizes = np.diff(np.append(first, len(letters)))
+    powers = np.multiply.accumulate(np.full(sizes.max(), _FACTOR, np.uint64))
+    h = np.add.reduceat(_BYTE_HASHES[letters] * powers[np.arange(len(letters)) - np.repeat(first, sizes)], first)
+    # Mixed, so that letters moved from one word to the next do not give the same gram.
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    return h ^ (h >> np.uint64(32)), np.bincount(owner, minlength=len(texts))
+
+
+def anchors(units: np.ndarray, sizes: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(text number, position, gram hash)`` of every anchor.
 
-    An anchor holds the smallest gram hash among all grams of some ``length``
-    bytes of its text.
+    ``units`` are the hashed bytes or words of all texts, ``sizes`` their number
+    in each text. An anchor holds the smallest gram hash among all grams of some
+    ``length`` units of its text.
     """
-    sizes = np.array([len(t) for t in texts], np.int64)
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    width = length - GRAM + 1
-    if not len(data):
+    width = length - gram + 1
+    if not len(units):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    grams = gram_hashes(data)
+    grams = gram_hashes(units, gram)
     ends = np.repeat(np.cumsum(sizes), sizes)
     smallest = sliding(grams, width, np.minimum, 2**64 - 1)
-    smallest[np.arange(len(data)) + length > ends] = 0  # no passage starts so close to the end of its text
+    smallest[np.arange(len(units)) + length > ends] = 0  # no passage starts so close to the end of its text
     covering = sliding(smallest[::-1], width, np.maximum, 0)[::-1]
     found = np.flatnonzero(covering == grams)
     owner = np.searchsorted(np.cumsum(sizes), found, side="right")
@@ -187,25 +209,40 @@ def repeated_windows(suspects: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(
-    docs: DataFrame, length: int = 400, anchors_per_task: int = 20_000, most_merged: int = 50_000
+    docs: DataFrame, length: int = 400, anchors_per_task: int = 20_000, most_merged: int = 50_000, words: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """The rows of ``docs`` with ``at``, which is null where no passage can repeat, and ``doc, spans`` with the repeated passages.
 
     Spans are sorted ``[start, end)`` byte ranges that may overlap. ``docs`` has
-    an integer column ``doc``, ``text`` and any others but ``at``; rows with an
+    an integer column ``doc``, ``text`` and any others but ``at`` and ``shares``; rows with an
     equal ``doc`` have equal texts and repeat each other. Anchors that occur more than
     ``most_merged`` times are left to ``repeated_windows``.
+
+    ``shares`` is true where another row holds the same ``words`` words in a row. It may be
+    true for fewer words, from ``WORD_GRAM`` on. Without ``words`` it is never true.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _chunks(batches):
-            owner, place, gram = anchors([r[1] for r in rows], length)
-            ids = np.array([r[0] for r in rows], np.int64)[owner]
+            texts, ids = [r[1] for r in rows], np.array([r[0] for r in rows], np.int64)
+            sizes = np.array([len(t) for t in texts], np.int64)
+            owner, place, gram = anchors(_BYTE_HASHES[np.frombuffer(b"".join(texts), np.uint8)], sizes, length, GRAM)
+            if words:
+                sharing, _, phrase = anchors(*word_hashes(texts), words, WORD_GRAM)
+                # Once for each text, so that a phrase counted twice lies in two texts.
+                once = np.unique(np.rec.fromarrays([sharing, phrase], names="owner,gram"))
+                owner, gram = np.concatenate([owner, once.owner]), np.concatenate([gram, once.gram])
+                place = np.concatenate([place, np.full(len(once), -1)])
+            ids = ids[owner]
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(place), pa.array(gram.view(np.int64))], ["doc", "place", "gram"])
 
     found = saved(docs.select("doc", "text").mapInArrow(find, "doc long, place long, gram long"), "anchors")
     twice = saved(found.groupBy("gram").count().where("count > 1").select("gram", (F.col("count") > most_merged).alias("common")), "repeated-anchors")
-    at = found.join(twice, "gram").groupBy("doc").agg(F.collect_set(F.struct("place", "gram", "common")).alias("at"))
+    of_bytes = F.col("place") >= 0
+    hits = found.join(twice, "gram").groupBy("doc").agg(
+        F.collect_set(F.when(of_bytes, F.struct("place", "gram", "common"))).alias("at"), F.bool_or(~of_bytes).alias("shares")
+    )
+    at = hits.withColumn("at", F.when(F.size("at") > 0, F.col("at")))
     texts = saved(docs.join(at, "doc", "left"), "texts")
     suspects = texts.where("at is not null").select("doc", "text", "at")
     common = F.size(F.filter("at", lambda p: p["common"]))
@@ -268,7 +305,7 @@ def _without_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_removed", "n_spans", "kept_sha256", "kept_text"])
 
 
-def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", keep: Sequence[str] = ()) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", keep: Sequence[str] = (), words: int | None = None) -> DataFrame:
     """``<key>, n_bytes, n_removed, n_spans, kept_sha256, kept_text`` and the columns ``keep`` of every document.
 
     Removed is every byte covered by ``length`` bytes that also start at
@@ -276,15 +313,22 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", kee
     remains, without a character that was cut in half. Null texts count as
     empty and stay null. Every row is a document of its own, also where ids
     repeat. An empty table gives no rows.
+
+    With ``words``, a last column ``shares_passage`` tells whether another document
+    holds the same ``words`` words in a row. Such a passage can be shorter than
+    ``length`` bytes and then stays. Passages of fewer words may count from
+    ``WORD_GRAM`` on.
     """
     rows = docs.select(F.xxhash64(key, "text").alias("doc"), "text", F.struct(F.col(key).alias("_key"), *keep).alias("row"))
-    texts, spans = repeated_spans(rows, length)
+    texts, spans = repeated_spans(rows, length, words=words)
     columns = [F.col("row._key").alias(key), *[F.col("row")[c].alias(c) for c in keep]]
     body = F.coalesce("text", F.lit(""))
     size, none = F.octet_length(body).cast("long").alias("n_bytes"), F.lit(0).cast("long")
     whole = [none.alias("n_removed"), none.alias("n_spans"), F.sha2(body.cast("binary"), 256).alias("kept_sha256"), F.col("text").alias("kept_text")]
+    shares = [F.coalesce("shares", F.lit(False)).alias("shares_passage")] if words else []
     suspects = texts.where("at is not null").join(spans, "doc", "left")
     # Called non-deterministic so that no filter or field access repeats the work.
     without_spans = F.pandas_udf(_without_spans, "n_removed long, n_spans long, kept_sha256 string, kept_text string").asNondeterministic()
-    cut = suspects.select(*columns, size, without_spans("text", "spans").alias("_left")).select("*", "_left.*").drop("_left")
-    return texts.where("at is null").select(*columns, size, *whole).union(cut)
+    cut = suspects.select(*columns, size, without_spans("text", "spans").alias("_left"), *[c.alias("_shares") for c in shares])
+    cut = cut.select("*", "_left.*", *[F.col("_shares").alias("shares_passage") for _ in shares]).drop("_left", "_shares")
+    return texts.where("at is null").select(*columns, size, *whole, *shares).union(cut)
